@@ -22,6 +22,7 @@ from tarifflow.runtime import small_side
 ROWS_PER_BUCKET = 1_000_000
 SAMPLES_PER_BUCKET = 20
 MAX_BUCKETS = 4096
+MIN_ROWS_PER_BUCKET = 5_000
 
 
 def _bucket_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
@@ -33,9 +34,19 @@ def _bucket_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
         _bucket_of(key, bounds, mid + 1, hi))
 
 
+def bucket_count(spark, rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Buckets for ``rows``: about ``rows_per_bucket`` each, but enough to keep every core busy.
+
+    Buckets never hold fewer than ``MIN_ROWS_PER_BUCKET`` rows, so tiny inputs stay in one task.
+    """
+    by_size = math.ceil(rows / max(1, rows_per_bucket))
+    by_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_BUCKET))
+    return max(1, min(MAX_BUCKETS, max(by_size, by_cores)))
+
+
 def _bucket_column(df: DataFrame, key_cols: list[str], rows: int, rows_per_bucket: int,
                    seed: int) -> Column:
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(rows / max(1, rows_per_bucket))))
+    buckets = bucket_count(df.sparkSession, rows, rows_per_bucket)
     if buckets == 1:
         return F.lit(0)
     fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / max(rows, 1))
