@@ -50,17 +50,19 @@ def prepare_features(df: DataFrame, key: str, categorical: list[str], numeric: l
 
 
 def align_categories(df: DataFrame, vocabulary: DataFrame, key: str, categorical: list[str],
-                     numeric: list[str], weight: str) -> DataFrame:
+                     numeric: list[str], weight: str, keep: list[str] | None = None) -> DataFrame:
     """Map codes onto a training vocabulary; numbers and weight as in ``prepare_features``.
 
     A code equal to a level of its feature is kept; any other value, NULL
     included, becomes ``__MISSING__`` when the vocabulary has it and NULL when
     not. Each feature's vocabulary is joined by value (broadcast when small).
+    ``keep`` names input columns carried through unchanged.
     """
+    keep = list(keep or [])
     rows = df.dropDuplicates([key])
     has_missing = (vocabulary.where(F.col("level") == MISSING_LEVEL).select("feature").distinct()
                    .withColumn("_m", F.lit(True)))
-    out = rows.select(key, *[F.col(c).cast("string").alias(f"_raw_{c}") for c in categorical],
+    out = rows.select(key, *keep, *[F.col(c).cast("string").alias(f"_raw_{c}") for c in categorical],
                       *[text_to_number(F.col(c).cast("string")).alias(c) for c in numeric],
                       clean_weight(weight).alias("weight"))
     for c in categorical:
@@ -74,7 +76,7 @@ def align_categories(df: DataFrame, vocabulary: DataFrame, key: str, categorical
         mapped = (F.when(F.col(f"_k_{c}"), F.col(f"_raw_{c}"))
                   .when(F.col(f"_m_{c}"), F.lit(MISSING_LEVEL)))
         cols.append(mapped.alias(c))
-    cols += [F.col(c) for c in numeric] + [F.col("weight")]
+    cols += [F.col(c) for c in numeric] + [F.col("weight")] + [F.col(c) for c in keep]
     return out.select(*cols)
 
 
