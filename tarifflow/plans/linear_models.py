@@ -7,6 +7,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from tarifflow.functions.distributions import normal_quantile
 from tarifflow.operators.linear import (
@@ -83,7 +84,7 @@ def ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics_operator(rows, ols_model(spark, data_dir), TARGET)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _normal_quantile(p: pd.Series) -> pd.Series:
     return pd.Series(normal_quantile(p.to_numpy(dtype=float)))
 
