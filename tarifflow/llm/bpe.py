@@ -19,12 +19,14 @@ from tarifflow.sources import read_table
 
 # Parts from which scanning for the lowest rank costs more than keeping the ranks in a heap.
 LONG_WORD = 200
-# Texts that are encoded together, in documents.
-SLICE = 256
+# Texts that are encoded together, in documents: few enough for their pieces to stay in a processor cache.
+SLICE = 64
 NO_MERGE = 1 << 40
 # Vocabulary files write these bytes as the characters of the same number, and the others, in order,
 # as the characters from number 256 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# A lone word of Latin letters, which every splitter leaves whole.
+LATIN_WORD = re.compile("[ ]?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 
 
 class BytePairCoder:
@@ -41,6 +43,7 @@ class BytePairCoder:
         self.split_words = Tokenizer.from_str(vocabulary).pre_tokenizer.pre_tokenize_str
         others = [b for b in range(256) if b not in PRINTABLE_BYTES]
         byte_of = {chr(b): b for b in PRINTABLE_BYTES} | {chr(256 + i): b for i, b in enumerate(others)}
+        self.written = {b: c for c, b in byte_of.items()}
         self.bytes_of = {i: bytes(byte_of[c] for c in token) for token, i in self.ids.items()}
         self.bytes_of |= {i: token.encode() for token, i in self.special.items()}
         self.encoder = PieceEncoder(lambda pieces: [self.encode(piece) for piece in pieces])
@@ -48,6 +51,9 @@ class BytePairCoder:
     def encode(self, text: str) -> bytes:
         """Ids of a text, as little-endian unsigned 32-bit integers."""
         ids = array("I")
+        if LATIN_WORD(text):
+            word = text.encode().decode("latin-1").translate(self.written)
+            return array("I", map(self.ids.__getitem__, self.merge(word))).tobytes()
         for part in self.split_special(text):
             if part in self.special:
                 ids.append(self.special[part])

@@ -14,8 +14,8 @@ from tarifflow.sources import read_table
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
-# Texts that are tokenized together, in documents.
-SLICE = 256
+# Texts that are tokenized together, in documents: few enough for their pieces to stay in a processor cache.
+SLICE = 64
 
 
 class WindowPacker:

@@ -14,8 +14,8 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-# Distinct pieces that a worker remembers before it starts afresh, about 150 MB.
-MAX_PIECES = 600_000
+# Distinct pieces in each of a worker's two generations, about 100 MB.
+MAX_PIECES = 500_000
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -25,12 +25,17 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 class PieceEncoder:
-    """Encodes texts through a cache of pieces; ``encode_new`` turns unseen pieces into id bytes."""
+    """Encodes texts through a cache of pieces; ``encode_new`` turns unseen pieces into id bytes.
+
+    The cache has two generations. When the younger one is full it becomes the older one, from which
+    pieces return as they are used again, so common pieces are never encoded twice.
+    """
 
     def __init__(self, encode_new: Callable[[list[str]], list[bytes]], max_pieces: int = MAX_PIECES):
         self.encode_new = encode_new
         self.max_pieces = max_pieces
-        self.known: dict[str, bytes | None] = {}
+        self.young: dict[str, bytes | bool] = {}
+        self.old: dict[str, bytes | bool] = {}
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Id bytes of each text."""
@@ -38,30 +43,33 @@ class PieceEncoder:
         cut = [text.split(" ") for text in texts]
         for pieces in cut:
             pieces[0] = " " + pieces[0]
-        if len(self.known) > self.max_pieces:
-            self.known.clear()
-        self._learn(set().union(*cut).difference(self.known))
+        ids = self._ids_of(list(set().union(*cut)))
         out = []
         for pieces in cut:
             try:
-                out.append(b"".join(map(self.known.__getitem__, pieces)))
+                out.append(b"".join(map(ids.__getitem__, pieces)))
             except TypeError:  # a piece next to other white space
                 glued = _glue(pieces)
-                self._learn(set(glued).difference(self.known), check=False)
-                out.append(b"".join(self.known[p] if self.known[p] is not None else self._encode([p])[0]
-                                    for p in glued))
+                new = [p for p in glued if not isinstance(ids.get(p), bytes)]
+                own = ids | dict(zip(new, self._encode(new)))
+                out.append(b"".join(map(own.__getitem__, glued)))
         return out
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
         return self.encode_new([p[1:] if p.startswith(" ") else " " + p for p in pieces])
 
-    def _learn(self, pieces: set[str], check: bool = True) -> None:
-        if check:
-            uneven = {p for p in pieces if _uneven(p)}
-            self.known.update(dict.fromkeys(uneven))
-            pieces = pieces - uneven
-        new = list(pieces)
-        self.known.update(zip(new, self._encode(new), strict=True))
+    def _ids_of(self, pieces: list[str]) -> dict[str, bytes | bool]:
+        """Id bytes of different pieces; True for a piece that may continue a run of white space."""
+        ids = dict(zip(pieces, map(self.young.get, pieces)))
+        missing = [p for p, known in ids.items() if known is None]
+        found = {p: self.old.get(p) or _uneven(p) for p in missing}
+        new = [p for p, known in found.items() if not known]
+        found.update(zip(new, self._encode(new)))
+        ids.update(found)
+        if len(self.young) + len(found) > self.max_pieces:
+            self.old, self.young = self.young, {}
+        self.young.update(found)
+        return ids
 
 
 def _uneven(piece: str) -> bool:
