@@ -16,7 +16,8 @@ from tarifflow.llm.tokens import library_encoder, read_vocabulary
 # Made-up texts with odd white space, scripts, long runs and control strings.
 TEXTS = ["", None, " ", "\n", "a", " a", "a ", "  two  blanks  ", "end.\n", "tab\t and\n new line", "a  b", "a \x85 b",
          "it's 42% of <|endoftext|> it", "<|endoftext|>", "naïve Ünïcode 漢字 한국어 😀😀 é", "x" * 3000, "ab " * 400,
-         "===" * 150 + " " * 90 + "end", "\x00\x1c \x1f a", "ᲀ ⅷ ² ꟊ ᠎ z", "don't  'll DON'T"]
+         "===" * 150 + " " * 90 + "end", "\x00\x1c \x1f a", "ᲀ ⅷ ² ꟊ ᠎ z", "don't  'll DON'T",
+         "One, two. three., Élan, élan. x2, ,. ."]
 
 
 @pytest.fixture(scope="module")
