@@ -78,9 +78,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = [plain_words(t) for t in batch.column(1).to_pylist()]
         for part in slices(words):
             own = words[part]
-            keys = band_keys(bag_min_hash(*shingle_hashes(own), len(own), BANDS * BAND_ROWS))
+            text, hashes = shingle_hashes(own)
+            keys = band_keys(bag_min_hash(text, hashes, len(own), BANDS * BAND_ROWS))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column(0)[part], "digest": [blake2b(t, digest_size=16).digest() for t in own],
+                "doc_id": batch.column(0)[part], "size": np.bincount(text, minlength=len(own)), "digest": [blake2b(t, digest_size=16).digest() for t in own],
                 "bands": pa.array([k if t else [] for k, t in zip(keys, own)], pa.list_(pa.int64()))})
 
 
@@ -123,6 +124,19 @@ def _similar(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
             .select("a", "b", "bag_a", "bag_b").mapInArrow(check, "a long, b long"))
 
 
+def _first_leaders(shared: DataFrame) -> DataFrame:
+    """Each text with the first leader of both kinds among its buckets."""
+    first = shared.groupBy("id").agg(F.min("low").alias("low"), F.min_by("any", F.xxhash64("any")).alias("any"))
+    return first.select(F.col("id").alias("x"), F.explode(F.array("low", "any")).alias("y")).where("x <> y")
+
+
+def _labelled(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Bucket members with their own class and that of the bucket's leader."""
+    led = classes.select(F.col("id").alias("low"), F.col("component").alias("lead"))
+    return shared.join(classes, "id", "left").join(led, "low", "left").select(
+        "id", "size", "bucket", "low", "any", F.coalesce("component", "id").alias("class"), F.coalesce("lead", "low").alias("low_class"))
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """The near-duplicate class of every document: ``doc_id``, ``class_id`` and ``class_size``.
 
@@ -132,36 +146,46 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     shingle. Null, empty and blank texts form one class. Repeated rows each get a row; documents
     without an id are left out, for want of a name; an empty table gives no rows.
 
-    Equal word sequences are merged first. In every band's bucket all members are compared with two
-    leaders. Only where a bucket then still holds several classes, its members outside the leader's
-    class are compared with all the others, so large groups of copies never make all their pairs, and
-    no link within a bucket is lost.
+    Equal word sequences are merged first. Every text is compared with a few leaders of the buckets that
+    its bands share with others. Only where a bucket then still holds several classes, its members outside
+    the leader's class are compared with all the others, so large groups of copies never make all their
+    pairs, and no link within a bucket is lost. Texts whose numbers of shingles differ too much for the
+    similarity are not compared.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text")).where(
         "doc_id IS NOT NULL")
-    sketches = stored(docs.mapInArrow(_sketch, "doc_id long, digest binary, bands array<long>"), "sketches")
-    texts = stored(sketches.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "texts")
-    members = texts.select("id", F.explode("bands").alias("bucket"))
+    sketches = stored(docs.mapInArrow(_sketch, "doc_id long, size long, digest binary, bands array<long>"), "sketches")
+    texts = stored(sketches.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("size").alias("size"),
+                                                F.first("bands").alias("bands")), "texts")
+    members = texts.select("id", "size", F.explode("bands").alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.min("id").alias("low"), F.min_by("id", F.xxhash64("id")).alias("any"),
                                             F.count("*").alias("n")).where("n > 1")
     shared = stored(members.join(stored(leaders, "leaders"), "bucket"), "buckets")
-    pairs = (shared.select("id", "n", F.explode(F.array("low", "any")).alias("leader")).where("id <> leader")
-             .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
     ids = shared.select("id").distinct().withColumnRenamed("id", "doc_id")
     bags = stored(docs.join(ids, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_bags, "id long, bag binary"),
                   "bags").dropDuplicates(["id"])
-    links = stored(_similar(stored(pairs, "pairs"), bags, least), "links")
-    classes = connected_components(links)
 
-    # What the leaders did not connect: members of mixed buckets against members of other classes.
-    labelled = shared.where("n > 2").join(classes, "id", "left").select(
-        "id", "bucket", "low", F.coalesce("component", "id").alias("class"))
-    lead = labelled.where("id = low").select("bucket", F.col("class").alias("lead_class"))
-    others = stored(labelled.join(lead, "bucket").where("class <> lead_class"), "others")
-    rest = others.select("bucket", F.col("id").alias("x"), F.col("class").alias("x_class")).join(
-        labelled.select("bucket", F.col("id").alias("y"), F.col("class").alias("y_class")), "bucket")
-    rest = rest.where("x_class <> y_class").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    more = stored(_similar(stored(rest, "pairs"), bags, least), "links")
+    def compared(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+        return stored(_similar(stored(pairs, "pairs"), bags, least), "links")
+
+    # One leader of each kind per text, then one of another class wherever the first did not connect.
+    links = compared(_first_leaders(shared))
+    classes = connected_components(links)
+    more = compared(_first_leaders(_labelled(shared, classes).where("class <> low_class")))
+    if not more.isEmpty():
+        links = links.union(more)
+        classes = connected_components(links)
+
+    # What is still apart: members outside the leader's class against members of other classes.
+    labelled = _labelled(shared.where("n > 2"), classes)
+    others = stored(labelled.where("class <> low_class"), "others")
+    columns = ["id", "size", "class"]
+    rest = others.select("bucket", *(F.col(c).alias(f"x_{c}") for c in columns)).join(
+        labelled.select("bucket", *(F.col(c).alias(f"y_{c}") for c in columns)), "bucket")
+    near_size = F.least("x_size", "y_size") >= least * F.greatest("x_size", "y_size")
+    more = compared(rest.where((F.col("x_class") != F.col("y_class")) & near_size)
+                    .select(F.col("x_id").alias("x"), F.col("y_id").alias("y")))
     if not more.isEmpty():
         classes = connected_components(links.union(more))
 
