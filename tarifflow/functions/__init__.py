@@ -1,6 +1,6 @@
 """Column expressions and scalar helpers shared by the operators."""
 
-from tarifflow.functions.caps import CAPS, UNCAPPED, cap_amount, cap_label, capped_column, loss_column
+from tarifflow.functions.caps import CAPS, LARGE_LOSS, UNCAPPED, Cap, cap_amount
 from tarifflow.functions.exprs import (
     MISSING_LEVEL,
     NA_LEVEL,
@@ -12,7 +12,7 @@ from tarifflow.functions.exprs import (
 )
 
 __all__ = [
-    "CAPS", "UNCAPPED", "cap_amount", "cap_label", "capped_column", "loss_column",
+    "CAPS", "LARGE_LOSS", "UNCAPPED", "Cap", "cap_amount",
     "MISSING_LEVEL", "NA_LEVEL", "clean_number", "ratio_or_null", "ratio_or_zero",
     "seeded_hash", "text_to_number",
 ]

@@ -175,6 +175,14 @@ class OlsFit:
                       2 * k - 2 * ll, k * math.log(n) - 2 * ll))
 
 
+def inverse(gram_matrix: np.ndarray) -> np.ndarray:
+    """The (pseudo-)inverse of a Gram matrix, taken after its columns are scaled to equal length."""
+    scale = np.sqrt(np.diag(gram_matrix))
+    scale = np.outer(scale, scale)
+    scale[scale == 0] = 1.0
+    return np.linalg.pinv(gram_matrix / scale, rcond=1e-14, hermitian=True) / scale
+
+
 def fit_ols(df: DataFrame, design: Design, y: str) -> OlsFit:
     """Unweighted least squares: one Gram pass, a k x k solve, then one residual pass.
 
@@ -182,8 +190,9 @@ def fit_ols(df: DataFrame, design: Design, y: str) -> OlsFit:
     the Gram matrix, which would cancel catastrophically on loss-sized targets.
     """
     g = gram(df, design, y)
-    xtx_inv = np.linalg.pinv(g["xtx"])
+    xtx_inv = inverse(g["xtx"])
     beta = xtx_inv @ g["xty"]
+    beta += xtx_inv @ (g["xty"] - g["xtx"] @ beta)
     mean_y = g["sum_y"] / g["n"]
     fitted = design.linear_predictor(beta)
     r = df.agg(F.sum(F.pow(F.col(y) - fitted, 2)).alias("rss"),
@@ -206,7 +215,7 @@ def ols_diagnostics(df: DataFrame, fit: OlsFit, y: str, key: str = "IDpol") -> D
             x = design.matrix(pdf)
             fitted = x @ beta
             e = pdf[y].to_numpy(dtype=float) - fitted
-            h = np.einsum("ij,jk,ik->i", x, a, x)
+            h = ((x @ a) * x).sum(axis=1)
             t = e / (s * np.sqrt(1.0 - h))
             yield pd.DataFrame({key: pdf[key].to_numpy(), "fitted": fitted, "residual": e,
                                 "leverage": h, "student_resid": t,
@@ -250,72 +259,60 @@ class GlmFit:
                       self.dispersion, bool(self.converged)))
 
 
-def _irls_pass(df: DataFrame, design: Design, y: str, power: float, beta: np.ndarray | None,
-               mean_y: float) -> dict[str, np.ndarray | float]:
-    """One IRLS pass at ``beta`` (or at the start ``mu = (y + mean y) / 2``).
+def _likelihood_pass(df: DataFrame, design: Design, y: str, power: float, beta: np.ndarray) -> dict:
+    """Sums over the rows at ``beta``, from one distributed pass.
 
-    Returns X'WX, X'Wz with W = mu^(2-p) and z = eta + (y - mu) / mu, and the
-    deviance and Pearson chi-square at the current mu.
+    ``score`` is X'(y - mu) mu^(1-p), ``observed`` minus its derivative, and ``expected`` X'WX with
+    W = mu^(2-p); with them come the row count, the deviance and the Pearson chi-square.
     """
     k, p = design.k, power
     cols = list(design.categorical) + list(design.numeric) + [y]
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        xtwx, xtwz, s = np.zeros((k, k)), np.zeros(k), np.zeros(3)
+        expected, observed, score, s = np.zeros((k, k)), np.zeros((k, k)), np.zeros(k), np.zeros(3)
         for pdf in batches:
             x = design.matrix(pdf)
             yy = pdf[y].to_numpy(dtype=float)
-            if beta is None:
-                mu = (yy + mean_y) / 2.0
-                eta = np.log(mu)
-            else:
-                eta = x @ beta
-                mu = np.exp(eta)
-            w = mu ** (2.0 - p)
-            z = eta + (yy - mu) / mu
-            xtwx += (x * w[:, None]).T @ x
-            xtwz += x.T @ (w * z)
-            first = np.where(yy == 0, 0.0, np.power(np.maximum(yy, 0.0), 2.0 - p) / ((1 - p) * (2 - p)))
-            dev = 2.0 * (first - yy * mu ** (1 - p) / (1 - p) + mu ** (2 - p) / (2 - p))
-            s += [len(yy), dev.sum(), ((yy - mu) ** 2 / mu ** p).sum()]
-        yield pd.DataFrame({"stats": [np.concatenate([xtwx.ravel(), xtwz, s]).tolist()]})
-
-    parts = df.select(*cols).mapInPandas(partial, "stats array<double>")
-    v = _sum_matrices(parts, k * k + k + 3)
-    return {"xtwx": v[:k * k].reshape(k, k), "xtwz": v[k * k:k * k + k], "n": v[-3],
-            "deviance": v[-2], "pearson": v[-1]}
-
-
-def fit_tweedie_glm(df: DataFrame, design: Design, y: str, power: float = 1.85,
-                    max_iter: int = 100, tol: float = 1e-10, max_halvings: int = 40) -> GlmFit:
-    """Unweighted Tweedie GLM with log link by iteratively reweighted least squares.
-
-    Starts from the intercept-only fit. Each iteration is one distributed pass
-    over ``df`` (cache it); a step that raises the deviance or makes it
-    non-finite is halved, as heavy-tailed losses can throw the first steps far
-    off. The fit has converged when the relative change of the deviance falls
-    below ``tol``.
+            with np.errstate(over="ignore", invalid="ignore"):
+                mu = np.exp(x @ beta)
+                a, b = mu ** (2.0 - p), yy * mu ** (1.0 - p)
+                expected += (x * a[:, None]).T @ x
+                observed += (x * ((2.0 - p) * a + (p - 1.0) * b)[:, None]).T @ x
+                score += x.T @ (b - a)
+                full = np.power(np.maximum(yy, 0.0), 2.0 - p) / ((1 - p) * (2 - p))
+                s += [len(yy), 2.0 * (full - b / (1 - p) + a / (2 - p)).sum(), ((yy - mu) ** 2 / mu ** p).sum()]
+        yield pd.DataFrame({"stats": [np.concatenate([expected.ravel(), observed.ravel(), score, s]).tolist()]})
+
+    v = _sum_matrices(df.select(*cols).mapInPandas(partial, "stats array<double>"), 2 * k * k + k + 3)
+    return {"expected": v[:k * k].reshape(k, k), "observed": v[k * k:2 * k * k].reshape(k, k),
+            "score": v[2 * k * k:-3], "n": v[-3], "deviance": v[-2], "pearson": v[-1]}
+
+
+def fit_tweedie_glm(df: DataFrame, design: Design, y: str, power: float = 1.85, max_iter: int = 100,
+                    tol: float = 1e-16) -> GlmFit:
+    """Unweighted Tweedie GLM with log link by Newton's method, one distributed pass per step.
+
+    For powers between 1 and 2 the deviance is convex in the coefficients, so a step that raises it, or
+    makes it non-finite, is halved until it doesn't. The fit has converged when the step before the last
+    was expected to lower the deviance by no more than ``tol`` of it; the last step then squares the error.
+    If no part of a step helps, or ``max_iter`` steps were taken, the last good estimate is returned as
+    not converged. Cache ``df``.
     """
     mean_y = float(df.agg(F.avg(y)).first()[0])
     beta = np.zeros(design.k)
     beta[0] = math.log(mean_y) if mean_y > 0 else 0.0
-    g = _irls_pass(df, design, y, power, beta, mean_y)
-    dev = float(g["deviance"])
-    converged = False
-    it = 0
-    for it in range(1, max_iter + 1):
-        cand = np.linalg.solve(g["xtwx"], g["xtwz"])
-        g_new = _irls_pass(df, design, y, power, cand, mean_y)
-        halvings = 0
-        while (not math.isfinite(g_new["deviance"]) or g_new["deviance"] > dev) and halvings < max_halvings:
-            cand = (cand + beta) / 2.0
-            g_new = _irls_pass(df, design, y, power, cand, mean_y)
-            halvings += 1
-        new_dev = float(g_new["deviance"])
-        converged = abs(new_dev - dev) <= tol * (abs(new_dev) + tol)
-        beta, g, dev = cand, g_new, new_dev
-        if converged:
+    now = _likelihood_pass(df, design, y, power, beta)
+    converged, it = False, 0
+    while not converged and it < max_iter:
+        step = inverse(now["observed"]) @ now["score"]
+        gain = float(step @ now["score"])
+        size, new = 1.0, _likelihood_pass(df, design, y, power, beta + step)
+        while not new["deviance"] <= now["deviance"] * (1 + 1e-12) and size > 1e-12:
+            size /= 2
+            new = _likelihood_pass(df, design, y, power, beta + size * step)
+        if not new["deviance"] <= now["deviance"] * (1 + 1e-12):
             break
-    cov = np.linalg.inv(g["xtwx"])
-    return GlmFit(design, power, beta, cov, int(g["n"]), float(g["deviance"]),
-                  float(g["pearson"]), it, converged)
+        beta, now, it = beta + size * step, new, it + 1
+        converged = size == 1.0 and gain <= tol * now["deviance"]
+    return GlmFit(design, power, beta, inverse(now["expected"]), int(now["n"]), float(now["deviance"]),
+                  float(now["pearson"]), it, converged)

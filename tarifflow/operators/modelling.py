@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarifflow.functions.caps import CAPS, cap_amount, cap_label, capped_column, check_caps
+from tarifflow.functions.caps import CAPS, Cap, cap_amount
 from tarifflow.functions.exprs import ratio_or_zero
 from tarifflow.sources.tables import POLICY_COLUMNS
 
@@ -22,18 +22,17 @@ def distinct_policies(policies: DataFrame, key: str = "IDpol") -> DataFrame:
     return policies.dropDuplicates([key])
 
 
-def cap_claims(claims: DataFrame, caps: list[int] = CAPS) -> DataFrame:
+def cap_claims(claims: DataFrame, caps: list[Cap] = CAPS) -> DataFrame:
     """Add one capped amount per cap to each claim row; a missing amount stays missing."""
-    caps = check_caps(caps)
     amount = F.col("ClaimAmount")
-    return claims.withColumns({capped_column(c): cap_amount(amount, c) for c in caps})
+    return claims.withColumns({c.loss_column: cap_amount(amount, c) for c in caps})
 
 
-def loss_columns(caps: list[int] = CAPS) -> list[str]:
-    return ["ClaimAmount"] + [capped_column(c) for c in caps]
+def loss_columns(caps: list[Cap] = CAPS) -> list[str]:
+    return ["ClaimAmount"] + [c.loss_column for c in caps]
 
 
-def claim_totals(claims: DataFrame, caps: list[int] = CAPS, key: str = "IDpol",
+def claim_totals(claims: DataFrame, caps: list[Cap] = CAPS, key: str = "IDpol",
                  with_rows: bool = False, with_last_loaded: bool = False) -> DataFrame:
     """Per-policy sums of the raw and capped amounts of non-null claims (0 if none).
 
@@ -50,20 +49,20 @@ def claim_totals(claims: DataFrame, caps: list[int] = CAPS, key: str = "IDpol",
     return capped.groupBy(key).agg(*aggs)
 
 
-def pricing_targets(df: DataFrame, caps: list[int] = CAPS) -> DataFrame:
+def pricing_targets(df: DataFrame, caps: list[Cap] = CAPS) -> DataFrame:
     """Frequency, severities and pure premiums; a zero denominator gives 0."""
     exposure, count = F.col("Exposure"), F.col("ClaimNb")
     cols = {"frequency": ratio_or_zero(count, exposure),
             "severity_uncapped": ratio_or_zero(F.col("ClaimAmount"), count)}
     for c in caps:
-        cols[f"severity_capped_{cap_label(c)}"] = ratio_or_zero(F.col(capped_column(c)), count)
+        cols[f"severity_capped_{c.label}"] = ratio_or_zero(F.col(c.loss_column), count)
     cols["pure_premium_uncapped"] = ratio_or_zero(F.col("ClaimAmount"), exposure)
     for c in caps:
-        cols[f"pure_premium_capped_{cap_label(c)}"] = ratio_or_zero(F.col(capped_column(c)), exposure)
+        cols[f"pure_premium_capped_{c.label}"] = ratio_or_zero(F.col(c.loss_column), exposure)
     return df.withColumns(cols)
 
 
-def modelling_table(policies: DataFrame, claims: DataFrame, caps: list[int] = CAPS) -> DataFrame:
+def modelling_table(policies: DataFrame, claims: DataFrame, caps: list[Cap] = CAPS) -> DataFrame:
     """The modelling table: policy columns, 16 loss columns, frequency, severities, pure premiums.
 
     One row per distinct ``IDpol``. Policies without claims get 0 losses.
@@ -74,9 +73,3 @@ def modelling_table(policies: DataFrame, claims: DataFrame, caps: list[int] = CA
     joined = pol.join(totals, "IDpol", "left").fillna(0.0, subset=losses)
     return pricing_targets(joined.select(*POLICY_COLUMNS, *losses), caps)
 
-
-def modelling_columns(caps: list[int] = CAPS) -> list[str]:
-    labels = [cap_label(c) for c in caps]
-    return (POLICY_COLUMNS + loss_columns(caps) + ["frequency", "severity_uncapped"]
-            + [f"severity_capped_{lb}" for lb in labels] + ["pure_premium_uncapped"]
-            + [f"pure_premium_capped_{lb}" for lb in labels])

@@ -21,7 +21,6 @@ from tarifflow.runtime import small_side
 
 ROWS_PER_BUCKET = 1_000_000
 SAMPLES_PER_BUCKET = 20
-MAX_BUCKETS = 4096
 MIN_ROWS_PER_BUCKET = 5_000
 
 
@@ -41,7 +40,7 @@ def bucket_count(spark, rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> in
     """
     by_size = math.ceil(rows / max(1, rows_per_bucket))
     by_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_BUCKET))
-    return max(1, min(MAX_BUCKETS, max(by_size, by_cores)))
+    return max(1, by_size, by_cores)
 
 
 def _bucket_column(df: DataFrame, key_cols: list[str], rows: int, rows_per_bucket: int,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarifflow.functions.caps import CAPS, UNCAPPED, cap_label, capped_column
+from tarifflow.functions.caps import CAPS, LARGE_LOSS, UNCAPPED
 from tarifflow.functions.exprs import DECIMAL_TEXT
 from tarifflow.operators.modelling import distinct_policies
 from tarifflow.operators.oneway import one_way, one_way_scenarios, with_bands
@@ -17,7 +17,7 @@ from tarifflow.operators.profile import (
     schema_profile,
 )
 from tarifflow.operators.quantiles import approx_quantile_edges, bins_table, quantile_edges
-from tarifflow.plans.portfolio import LARGE_LOSS, modelling, modelling_with_premium
+from tarifflow.plans.portfolio import modelling, modelling_with_premium
 from tarifflow.plans.workspace import remembered
 from tarifflow.runtime import small_side
 from tarifflow.sources.tables import (
@@ -79,7 +79,7 @@ def one_way_pure_premium_all_factors(spark: SparkSession, data_dir: str) -> Data
 def one_way_bands(spark: SparkSession, data_dir: str, nstd_max: int = 1) -> DataFrame:
     """Standard-error bands of the capped pure premium by BonusMalus bin."""
     t = one_way(modelling(spark, data_dir), ["BonusMalus"], factor_edges(spark, data_dir),
-                "pure_premium", loss=capped_column(LARGE_LOSS))
+                "pure_premium", loss=LARGE_LOSS.loss_column)
     return with_bands(t, nstd_max).select("factor", "level", "rank", "n", "metric", "se",
                                           "lower", "upper", "portfolio_metric")
 
@@ -87,7 +87,7 @@ def one_way_bands(spark: SparkSession, data_dir: str, nstd_max: int = 1) -> Data
 def one_way_by_cap_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pure premium by Region under every cap and uncapped, from one scan."""
     losses = {UNCAPPED: "ClaimAmount"}
-    losses.update({cap_label(c): capped_column(c) for c in CAPS})
+    losses.update({c.label: c.loss_column for c in CAPS})
     return one_way_scenarios(modelling(spark, data_dir), "Region", losses)
 
 
@@ -97,7 +97,7 @@ def loss_ratio_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rows = modelling_with_premium(spark, data_dir).where(F.col("annual_premium").isNotNull())
     measures = {"_e": F.col("Exposure"), "_p": F.col("annual_premium") * F.col("Exposure"),
-                "_l": F.col(capped_column(LARGE_LOSS))}
+                "_l": F.col(LARGE_LOSS.loss_column)}
     aggs = [F.sum("_e").alias("exposure"), F.sum("_p").alias("premium"), F.sum("_l").alias("loss")]
     g = by_factor_level(rows, RATING_FACTORS, factor_edges(spark, data_dir), measures, aggs)
     ratio = F.when(F.col("premium") != 0, F.col("loss") / F.col("premium"))

@@ -11,14 +11,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarifflow.functions.caps import CAPS, cap_label, capped_column
+from tarifflow.functions.caps import CAPS, LARGE_LOSS
 from tarifflow.operators.modelling import claim_totals, distinct_policies, modelling_table
 from tarifflow.operators.oneway import one_way
 from tarifflow.plans.workspace import materialized
 from tarifflow.runtime import output_path, write_table
 from tarifflow.sources.tables import POLICY_COLUMNS, read_claims, read_policies, read_premiums
 
-LARGE_LOSS = 1_000_000
 
 
 def modelling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +34,7 @@ def modelling_with_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 def pure_premium_by_area_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pure premium by Area with each claim capped at 1,000,000 before summing."""
     table = modelling_table(read_policies(spark, data_dir), read_claims(spark, data_dir))
-    t = one_way(table, ["Area"], {}, "pure_premium", loss=capped_column(LARGE_LOSS))
+    t = one_way(table, ["Area"], {}, "pure_premium", loss=LARGE_LOSS.loss_column)
     return t.select(F.col("level").alias("Area"), "exposure", "claims", "loss",
                     F.col("metric").alias("pure_premium"), "se")
 
@@ -80,11 +79,11 @@ def known_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def large_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim above 1,000,000 on a known policy, with the policy's exposure and pure premium."""
-    big = read_claims(spark, data_dir).where(F.col("ClaimAmount") > LARGE_LOSS)
+    big = read_claims(spark, data_dir).where(F.col("ClaimAmount") > LARGE_LOSS.amount)
     table = modelling(spark, data_dir).select("IDpol", "Exposure", "pure_premium_uncapped")
     return big.join(table, "IDpol").select(
         "IDpol", "ClaimAmount", "loaded_at",
-        (F.col("ClaimAmount") - F.lit(float(LARGE_LOSS))).alias("excess"),
+        (F.col("ClaimAmount") - F.lit(float(LARGE_LOSS.amount))).alias("excess"),
         "Exposure", "pure_premium_uncapped")
 
 
@@ -94,7 +93,7 @@ def top_pure_premium_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     top = table.orderBy(F.desc("pure_premium_uncapped"), F.asc("IDpol")).limit(10)
     rank = F.row_number().over(Window.orderBy(F.desc("pure_premium_uncapped"), F.asc("IDpol")))
     return top.select(rank.cast("int").alias("rank"), "IDpol", "Exposure", "ClaimNb",
-                      "ClaimAmount", "pure_premium_uncapped", f"pure_premium_capped_{cap_label(LARGE_LOSS)}")
+                      "ClaimAmount", "pure_premium_uncapped", f"pure_premium_capped_{LARGE_LOSS.label}")
 
 
 def claim_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +118,7 @@ def claim_totals_as_of(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     """
     claims = read_claims(spark, data_dir).where(F.col("loaded_at") <= F.lit(as_of))
     return claim_totals(claims, [LARGE_LOSS], with_rows=True).select(
-        "IDpol", "claim_rows", "ClaimAmount", capped_column(LARGE_LOSS))
+        "IDpol", "claim_rows", "ClaimAmount", LARGE_LOSS.loss_column)
 
 
 def cap_scenario_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +127,12 @@ def cap_scenario_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     amount = F.col("ClaimAmount")
     aggs = [F.sum(amount).alias("total_loss")]
     for i, c in enumerate(CAPS):
-        cap = F.lit(float(c))
+        cap = F.lit(float(c.amount))
         aggs += [F.count_if(amount > cap).alias(f"over{i}"),
                  F.sum(F.least(amount, cap)).alias(f"capped{i}"),
                  F.sum(F.greatest(amount - cap, F.lit(0.0))).alias(f"excess{i}")]
     totals = claims.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(cap_label(c)).alias("cap_label"), F.lit(float(c)).alias("cap"),
+    rows = F.array(*[F.struct(F.lit(c.label).alias("cap_label"), F.lit(float(c.amount)).alias("cap"),
                               F.col(f"over{i}").alias("claims_over_cap"),
                               F.coalesce(F.col(f"capped{i}"), F.lit(0.0)).alias("capped_loss"),
                               F.coalesce(F.col(f"excess{i}"), F.lit(0.0)).alias("excess_loss"))

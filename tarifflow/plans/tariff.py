@@ -9,15 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarifflow.functions.caps import cap_label
+from tarifflow.functions.caps import LARGE_LOSS
 from tarifflow.functions.exprs import seeded_hash
 from tarifflow.operators.ordered import gini_index as gini_operator
 from tarifflow.operators.ordered import lift_table as lift_operator
 from tarifflow.operators.ordered import lorenz_curve, row_positions, weighted_deciles as deciles_operator
 from tarifflow.operators.tweedie import base_rate_table, tweedie_loss
-from tarifflow.plans.portfolio import LARGE_LOSS, modelling, modelling_with_premium
+from tarifflow.plans.portfolio import modelling, modelling_with_premium
 
-TARGET = f"pure_premium_capped_{cap_label(LARGE_LOSS)}"
+TARGET = f"pure_premium_capped_{LARGE_LOSS.label}"
 SEED = 42
 
 

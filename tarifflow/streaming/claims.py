@@ -18,11 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarifflow.functions.caps import CAPS, cap_amount, capped_column
+from tarifflow.functions.caps import CAPS, cap_amount
 from tarifflow.runtime import output_path
 from tarifflow.sources.tables import CLAIM_COLUMNS
 
-TOTAL_COLUMNS = (["IDpol", "claim_rows", "ClaimAmount"] + [capped_column(c) for c in CAPS]
+TOTAL_COLUMNS = (["IDpol", "claim_rows", "ClaimAmount"] + [c.loss_column for c in CAPS]
                  + ["last_loaded_at"])
 
 
@@ -38,7 +38,7 @@ def running_totals(claims: DataFrame) -> DataFrame:
     """Stateful totals per policy: rows, non-null raw and capped amounts, latest load time."""
     amount = F.col("ClaimAmount")
     aggs = [F.count(F.lit(1)).alias("claim_rows"), F.sum(amount).alias("ClaimAmount")]
-    aggs += [F.sum(cap_amount(amount, c)).alias(capped_column(c)) for c in CAPS]
+    aggs += [F.sum(cap_amount(amount, c)).alias(c.loss_column) for c in CAPS]
     aggs.append(F.max("loaded_at").alias("last_loaded_at"))
     return claims.groupBy("IDpol").agg(*aggs)
 

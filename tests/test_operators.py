@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tarifflow.functions.caps import Cap
 from tarifflow.functions.distributions import normal_quantile, student_t_quantile
 from tarifflow.operators.linear import design_of, fit_ols, fit_tweedie_glm, ols_diagnostics
 from tarifflow.operators.modelling import modelling_table
@@ -34,13 +35,13 @@ def test_capping_join_and_targets(spark):
     claims = spark.createDataFrame(
         [(2, 8000.0), (2, 30000.0), (3, 1500000.0), (7, 500.0), (99, 700.0), (3, None)],
         "IDpol long, ClaimAmount double")
-    t = {r["IDpol"]: r for r in modelling_table(policies, claims, [10_000]).collect()}
+    t = {r["IDpol"]: r for r in modelling_table(policies, claims, [Cap("10K", 10_000)]).collect()}
     assert sorted(t) == [1, 2, 3, 4, 5, 6, 7]
     assert t[2]["ClaimAmount_capped_10K"] == 18000 and t[2]["pure_premium_capped_10K"] == 36000
     assert t[3]["ClaimAmount_capped_10K"] == 10000 and t[3]["frequency"] == 4
     assert t[5]["severity_capped_10K"] == 0 and t[7]["pure_premium_capped_10K"] == 0
     assert t[7]["severity_capped_10K"] == 500
-    ow = {r["level"]: r for r in one_way(modelling_table(policies, claims, [10_000]), ["Area"], {},
+    ow = {r["level"]: r for r in one_way(modelling_table(policies, claims, [Cap("10K", 10_000)]), ["Area"], {},
                                            "pure_premium", loss="ClaimAmount_capped_10K").collect()}
     assert ow["A"]["metric"] == pytest.approx(12000) and ow["A"]["se"] == pytest.approx(18000)
     assert ow["B"]["metric"] == pytest.approx(8000) and ow["B"]["se"] == pytest.approx(20000)
@@ -81,7 +82,7 @@ def test_running_sums_do_not_depend_on_partitioning(spark):
         assert "SinglePartition, ENSURE_REQUIREMENTS" not in out._jdf.queryExecution().executedPlan().toString()
 
 
-def holdout_quotas_are_exact_and_lean_to_lower_strata():
+def test_holdout_quotas_are_exact_and_lean_to_lower_strata():
     assert holdout_quotas([95, 5], 0.2) == [19, 1]
     assert sum(holdout_quotas([3, 3, 3], 0.2)) == math.ceil(0.2 * 9)
     assert holdout_quotas([3, 3, 3], 0.2) == [1, 1, 0]
@@ -138,9 +139,9 @@ def test_tweedie_glm_matches_numpy_irls(spark):
             break
         beta = new
     assert fit.converged
-    assert np.allclose(fit.beta, beta, rtol=1e-6, atol=1e-8)
+    assert np.allclose(fit.beta, beta, rtol=1e-8)
     score = X.T @ ((y - np.exp(X @ fit.beta)) * np.exp(X @ fit.beta) ** (1 - 1.85))
-    assert np.allclose(score, 0, atol=1e-6 * np.abs(X.T @ y).max())
+    assert np.allclose(score, 0, atol=1e-10 * np.abs(X.T @ y).max())
 
 
 def test_vocabulary_and_alignment(spark):
