@@ -129,6 +129,33 @@ def with_bands(one_way_table: DataFrame, nstd_max: int = 1) -> DataFrame:
     return t.withColumns({"n": F.col("n").cast("int"), "lower": lower, "upper": upper})
 
 
+def severity_scenarios(df: DataFrame, factors: list[str], edges: dict[str, list[float] | None],
+                       losses: dict[str, str]) -> DataFrame:
+    """Severity per factor level under each loss scenario ``{label: loss column}``, from one scan.
+
+    Rows are those of :func:`one_way` for severity, with ``cap_label``.
+    """
+    claims = F.col("ClaimNb")
+    measures: dict[str, Column] = {"_e": F.col("Exposure"), "_n": claims}
+    aggs = [F.sum("_e").alias("exposure"), F.sum("_n").alias("claims")]
+    for i, column in enumerate(losses.values()):
+        measures[f"_l{i}"] = F.col(column)
+        row = F.when(F.col("_n") != 0, F.col(f"_l{i}") / F.col("_n"))
+        aggs += [F.sum(f"_l{i}").alias(f"loss{i}"), F.stddev_samp(row).alias(f"sd{i}")]
+    aggs.append(F.count_if(F.col("_n") != 0).alias("_rows"))
+    g = by_factor_level(df, factors, edges, measures, aggs)
+    rows = F.array(*[F.struct(F.lit(label).alias("cap_label"), F.col(f"loss{i}").alias("loss"), F.col(f"sd{i}").alias("sd"))
+                     for i, label in enumerate(losses)])
+    long = g.select("factor", "level", "rank", "exposure", "claims", "_rows", F.explode(rows).alias("_s")).select(
+        "_s.*", "factor", "level", "rank", "exposure", "claims", "_rows")
+    whole = Window.partitionBy("cap_label", "factor")
+    se = F.when(F.col("_rows") == 0, F.lit(0.0)).otherwise(F.col("sd") / F.sqrt(F.col("_rows").cast("double")))
+    return long.select(
+        "cap_label", "factor", "level", "rank", "exposure", "claims", "loss",
+        ratio_or_zero(F.col("loss"), F.col("claims").cast("double")).alias("metric"), se.alias("se"),
+        ratio_or_zero(F.sum("loss").over(whole), F.sum("claims").over(whole).cast("double")).alias("portfolio_metric"))
+
+
 def one_way_scenarios(df: DataFrame, factor: str, losses: dict[str, str],
                       exposure: str = "Exposure") -> DataFrame:
     """Pure premium per level of ``factor`` under each loss scenario ``{label: loss column}``.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarifflow.functions.caps import CAPS, LARGE_LOSS, UNCAPPED
 from tarifflow.functions.exprs import DECIMAL_TEXT
 from tarifflow.operators.modelling import distinct_policies
-from tarifflow.operators.oneway import one_way, one_way_scenarios, with_bands
+from tarifflow.operators.oneway import one_way, one_way_scenarios, severity_scenarios, with_bands
 from tarifflow.operators.profile import (
     approx_distinct_table,
     correlation_table,
@@ -91,6 +91,12 @@ def one_way_by_cap_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_way_scenarios(modelling(spark, data_dir), "Region", losses)
 
 
+def severity_by_cap_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim severity per level of the nine factors under every cap and uncapped, from one scan."""
+    losses = {UNCAPPED: "ClaimAmount"} | {c.label: c.loss_column for c in CAPS}
+    return severity_scenarios(modelling(spark, data_dir), RATING_FACTORS, factor_edges(spark, data_dir), losses)
+
+
 def loss_ratio_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped loss against in-force premium per level of each rating factor."""
     from tarifflow.operators.oneway import by_factor_level

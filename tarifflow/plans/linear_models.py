@@ -176,6 +176,24 @@ def glm_gini_index(spark: SparkSession, data_dir: str) -> DataFrame:
                          TARGET, "flat", "pred", "IDpol")
 
 
+def glm_relativities_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relativity and 95% interval of every level of the categorical factors; reference levels are 1."""
+    model = glm_model(spark, data_dir)
+    terms = {(factor, level): (row[1], row[5], row[6]) for (_, factor, level), row
+             in zip(model.design.terms, model.coefficients()) if level is not None}
+    rows = [(factor, level, i == 0, *terms.get((factor, level), (0.0, 0.0, 0.0)))
+            for factor, levels in zip(model.design.categorical, model.design.levels) for i, level in enumerate(levels)]
+    found = spark.createDataFrame(rows, "factor string, level string, is_reference boolean, "
+                                        "estimate double, low double, high double")
+    levels = F.explode(F.array(*[F.struct(F.lit(c).alias("factor"), F.col(c).cast("string").alias("level"))
+                                 for c in CATEGORICAL_FACTORS]))
+    exposure = (model_rows(modelling(spark, data_dir)).select("Exposure", levels.alias("_l"))
+                .groupBy("_l.factor", "_l.level").agg(F.sum("Exposure").alias("exposure")))
+    return exposure.join(found, ["factor", "level"]).select(
+        "factor", "level", "is_reference", "exposure", F.exp("estimate").alias("relativity"),
+        F.exp("low").alias("ci_low"), F.exp("high").alias("ci_high"))
+
+
 def price_new_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price aligned quote requests with the GLM: yearly rate and premium for the term; written."""
     fit = glm_model(spark, data_dir)

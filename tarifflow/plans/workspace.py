@@ -18,14 +18,19 @@ _TABLES: dict[tuple[str, str, str], str] = {}
 _VALUES: dict[tuple[str, str, str], object] = {}
 
 
-def _key(spark: SparkSession, name: str, scope: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, name, scope)
+def _key(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str, str]:
+    """A key that changes with the tables: it holds the size and time of each entry of the data folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    state = sorted((entry.getPath().getName(), entry.getLen(), entry.getModificationTime())
+                   for entry in system.listStatus(folder))
+    return (spark.sparkContext.applicationId, name, f"{data_dir} {state}")
 
 
-def materialized(spark: SparkSession, name: str, scope: str,
+def materialized(spark: SparkSession, name: str, data_dir: str,
                  build: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
-    """The table ``name`` for ``scope`` (usually a data folder), built and written on first use."""
-    key = _key(spark, name, scope)
+    """The table ``name`` of a data folder, built and written on first use and after the folder's tables change."""
+    key = _key(spark, name, data_dir)
     path = _TABLES.get(key)
     if path is None:
         path = output_path(spark, name)
@@ -34,9 +39,9 @@ def materialized(spark: SparkSession, name: str, scope: str,
     return spark.read.parquet(path)
 
 
-def remembered(spark: SparkSession, name: str, scope: str, build: Callable[[], object]) -> object:
+def remembered(spark: SparkSession, name: str, data_dir: str, build: Callable[[], object]) -> object:
     """A small driver-side result (edges, coefficients, a fitted model) computed on first use."""
-    key = _key(spark, name, scope)
+    key = _key(spark, name, data_dir)
     if key not in _VALUES:
         _VALUES[key] = build()
     return _VALUES[key]
