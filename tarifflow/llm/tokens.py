@@ -8,7 +8,6 @@ and each distinct piece is encoded once per Python worker. Ids travel as little-
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
@@ -18,9 +17,6 @@ from tokenizers import Tokenizer
 # Distinct pieces in each of a worker's two generations, about 100 MB.
 MAX_PIECES = 500_000
 
-# A word of Latin letters with a full stop or comma, which is always a token of its own there.
-MARKED_WORD = re.compile("[ ]?[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]").fullmatch
-
 
 def read_vocabulary(path: str | None = None) -> str:
     """The tokenizer file's text; by default ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``."""
@@ -40,7 +36,6 @@ class PieceEncoder:
         self.max_pieces = max_pieces
         self.young: dict[str, bytes | bool] = {}
         self.old: dict[str, bytes | bool] = {}
-        self.marks = dict(zip(".,", encode_new([".", ","])))
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Id bytes of each text."""
@@ -69,10 +64,6 @@ class PieceEncoder:
         missing = [p for p, known in ids.items() if known is None]
         found = {p: self.old.get(p) or _uneven(p) for p in missing}
         new = [p for p, known in found.items() if not known]
-        if marked := [p for p in new if MARKED_WORD(p)]:
-            words = self._ids_of(list({p[:-1] for p in marked}))
-            found.update((p, words[p[:-1]] + self.marks[p[-1]]) for p in marked)
-            new = [p for p in new if not found[p]]
         found.update(zip(new, self._encode(new)))
         ids.update(found)
         if len(self.young) + len(found) > self.max_pieces:
