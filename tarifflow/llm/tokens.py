@@ -92,6 +92,8 @@ def _glue(pieces: list[str]) -> list[str]:
 @lru_cache(maxsize=2)
 def library_encoder(vocabulary: str) -> PieceEncoder:
     """An encoder whose new pieces go through the tokenizers library."""
+    # Spark runs one task per core, so threads of the library's own would only get in each other's way.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_padding()
     tokenizer.no_truncation()
