@@ -18,6 +18,8 @@ from tarifflow.sources import read_table
 # Texts of similarity 0.8 share no band with a probability of (1 - 0.8 ** 6) ** 36, or 0.00002.
 BANDS, BAND_ROWS = 36, 6
 STEP = np.uint64(0xD1342543DE82EF95)
+# Bags whose shingles are listed together.
+SLICE_BAGS = 256
 
 
 def bag_min_hash(text: np.ndarray, hashes: np.ndarray, texts: int, size: int) -> np.ndarray:
@@ -134,7 +136,40 @@ def _labelled(shared: DataFrame, classes: DataFrame) -> DataFrame:
     """Bucket members with their own class and that of the bucket's leader."""
     led = classes.select(F.col("id").alias("low"), F.col("component").alias("lead"))
     return shared.join(classes, "id", "left").join(led, "low", "left").select(
-        "id", "size", "bucket", "low", "any", F.coalesce("component", "id").alias("class"), F.coalesce("lead", "low").alias("low_class"))
+        *shared.columns, F.coalesce("component", "id").alias("class"), F.coalesce("lead", "low").alias("low_class"))
+
+
+def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per shingle of the bags."""
+    for batch in batches:
+        for part in (batch.slice(i, SLICE_BAGS) for i in range(0, len(batch), SLICE_BAGS)):
+            bags = [np.frombuffer(bag, np.int64) for bag in part.column(1).to_pylist()]
+            yield pa.RecordBatch.from_pydict({
+                "id": np.repeat(part.column(0).to_numpy(), [len(bag) for bag in bags]), "shingle": np.concatenate(bags)})
+
+
+def _within_reach(mixed: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+    """The bucket members that can have a similar text in their bucket, with their count of ``common`` shingles.
+
+    Shingles that no other text has are common to no pair, so two texts share at most the smaller of
+    their counts of common shingles. A copy whose own changes exceed what the similarity allows is thus
+    left out without being compared with the rest of a large group. The bucket's leader ``low`` is now
+    the text that meets most others in its buckets, which is the closest to what was copied.
+    """
+    shingles = bags.join(mixed.select("id").distinct(), "id", "left_semi").select("id", "bag").mapInArrow(
+        _hashes, "id long, shingle long")
+    single = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("texts")).where("texts = 1")
+    own = single.groupBy("id").agg(F.count("*").alias("own"))
+    smallest = mixed.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    known = mixed.join(own, "id", "left").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0)))
+    other = F.greatest("smallest", "common")
+    within = stored(known.join(smallest, "bucket").where(F.col("common") >= least * (F.col("size") + other - F.col("common")))
+                    .select("bucket", "id", "size", "common", "n"), "within")
+    nearness = within.groupBy("id").agg(F.sum("n").alias("nearness"), F.collect_set("bucket").alias("buckets"))
+    known = stored(within.join(nearness, "id"), "known")
+    central = known.groupBy("bucket").agg(F.max(F.struct("nearness", "id")).alias("central"))
+    return known.drop("nearness").join(central, "bucket").select(
+        "bucket", "buckets", "id", "size", "common", F.col("central.id").alias("low"), F.col("central.nearness").alias("nearness"))
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -149,8 +184,8 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     Equal word sequences are merged first. Every text is compared with a few leaders of the buckets that
     its bands share with others. Only where a bucket then still holds several classes, its members outside
     the leader's class are compared with all the others, so large groups of copies never make all their
-    pairs, and no link within a bucket is lost. Texts whose numbers of shingles differ too much for the
-    similarity are not compared.
+    pairs, and no link within a bucket is lost. Texts are not compared there when their numbers of shingles,
+    or of shingles found in other texts, rule the similarity out.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text")).where(
         "doc_id IS NOT NULL")
@@ -169,22 +204,26 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
         return stored(_similar(stored(pairs, "pairs"), bags, least), "links")
 
-    # One leader of each kind per text, then one of another class wherever the first did not connect.
+    # One leader of each kind per text, then the most central text of its buckets that are still mixed.
     links = compared(_first_leaders(shared))
     classes = connected_components(links)
-    more = compared(_first_leaders(_labelled(shared, classes).where("class <> low_class")))
-    if not more.isEmpty():
-        links = links.union(more)
-        classes = connected_components(links)
+    labelled = stored(_labelled(shared.where("n > 2"), classes), "labelled")
+    mixed = labelled.join(labelled.where("class <> low_class").select("bucket").distinct(), "bucket", "left_semi")
+    open_texts = stored(_within_reach(mixed, bags, least), "open")
+    central = open_texts.groupBy("id").agg(F.max(F.struct("nearness", "low"))["low"].alias("low"))
+    links = links.union(compared(central.select(F.col("id").alias("x"), F.col("low").alias("y")).where("x <> y")))
+    classes = connected_components(links)
 
     # What is still apart: members outside the leader's class against members of other classes.
-    labelled = _labelled(shared.where("n > 2"), classes)
-    others = stored(labelled.where("class <> low_class"), "others")
-    columns = ["id", "size", "class"]
-    rest = others.select("bucket", *(F.col(c).alias(f"x_{c}") for c in columns)).join(
-        labelled.select("bucket", *(F.col(c).alias(f"y_{c}") for c in columns)), "bucket")
-    near_size = F.least("x_size", "y_size") >= least * F.greatest("x_size", "y_size")
-    more = compared(rest.where((F.col("x_class") != F.col("y_class")) & near_size)
+    apart = stored(_labelled(open_texts, classes), "apart")
+    columns = ["id", "size", "common", "class", "low_class", "buckets"]
+    x, y = (apart.select("bucket", *(F.col(c).alias(f"{side}_{c}") for c in columns)) for side in "xy")
+    common = F.least("x_common", "y_common")
+    once = (F.col("x_id") < F.col("y_id")) | (F.col("y_class") == F.col("y_low_class"))
+    first_shared = F.array_min(F.array_intersect("x_buckets", "y_buckets")) == F.col("bucket")
+    more = compared(x.where("x_class <> x_low_class").join(y, "bucket")
+                    .where((F.col("x_class") != F.col("y_class")) & once
+                           & (common >= least * (F.col("x_size") + F.col("y_size") - common)) & first_shared)
                     .select(F.col("x_id").alias("x"), F.col("y_id").alias("y")))
     if not more.isEmpty():
         classes = connected_components(links.union(more))
