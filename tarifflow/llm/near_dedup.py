@@ -182,10 +182,11 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     without an id are left out, for want of a name; an empty table gives no rows.
 
     Equal word sequences are merged first. Every text is compared with a few leaders of the buckets that
-    its bands share with others. Only where a bucket then still holds several classes, its members outside
-    the leader's class are compared with all the others, so large groups of copies never make all their
-    pairs, and no link within a bucket is lost. Texts are not compared there when their numbers of shingles,
-    or of shingles found in other texts, rule the similarity out.
+    its bands share with others, and the two texts of a bucket of two with each other. Only where a larger
+    bucket then still holds several classes, its members outside the leader's class are compared with all
+    the others, so large groups of copies never make all their pairs, and no link within a bucket is lost.
+    Texts are not compared there when their numbers of shingles, or of shingles found in other texts, rule
+    the similarity out.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text")).where(
         "doc_id IS NOT NULL")
@@ -193,9 +194,11 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     texts = stored(sketches.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("size").alias("size"),
                                                 F.first("bands").alias("bands")), "texts")
     members = texts.select("id", "size", F.explode("bands").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min("id").alias("low"), F.min_by("id", F.xxhash64("id")).alias("any"),
-                                            F.count("*").alias("n")).where("n > 1")
-    shared = stored(members.join(stored(leaders, "leaders"), "bucket"), "buckets")
+    leaders = stored(members.groupBy("bucket").agg(
+        F.min("id").alias("low"), F.min_by("id", F.xxhash64("id")).alias("any"), F.count("*").alias("n"),
+        F.max("id").alias("high"), (F.min("size") / F.max("size")).alias("reach")).where("n > 1"), "leaders")
+    shared = stored(members.join(leaders.drop("high", "reach"), "bucket"), "buckets")
+    twos = leaders.where((F.col("n") == 2) & (F.col("reach") >= least)).select(F.col("low").alias("x"), F.col("high").alias("y"))
     ids = shared.select("id").distinct().withColumnRenamed("id", "doc_id")
     bags = stored(docs.join(ids, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_bags, "id long, bag binary"),
                   "bags").dropDuplicates(["id"])
@@ -204,8 +207,9 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
         return stored(_similar(stored(pairs, "pairs"), bags, least), "links")
 
-    # One leader of each kind per text, then the most central text of its buckets that are still mixed.
-    links = compared(_first_leaders(shared))
+    # One leader of each kind per text and both texts of every bucket of two, then the most central text of
+    # the larger buckets that are still mixed.
+    links = compared(_first_leaders(shared).union(twos))
     classes = connected_components(links)
     labelled = stored(_labelled(shared.where("n > 2"), classes), "labelled")
     mixed = labelled.join(labelled.where("class <> low_class").select("bucket").distinct(), "bucket", "left_semi")

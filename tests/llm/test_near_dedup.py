@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tarifflow.llm.components import connected_components
 from tarifflow.llm.near_dedup import bag_min_hash, near_duplicates
@@ -56,6 +57,28 @@ def test_classes_equal_brute_force(spark):
     assert near_duplicates(table.where("doc_id < 0")).count() == 0
 
 
+def test_buckets_of_two_are_compared(spark):
+    """A text that shares one bucket with a looser text and others with a close copy is linked with the copy."""
+    rng = random.Random(5)  # made-up words
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    # Threes of ids in which the looser text comes first by number and by hash, so it leads both others.
+    ids = [r.id for r in spark.range(600).orderBy(F.xxhash64("id")).collect()]
+    threes = [three for three in zip(ids[::3], ids[1::3], ids[2::3]) if list(three) == sorted(three)]
+    docs, expected = [], {}
+    for three in threes:
+        base = [word() for _ in range(300)]
+        group = []
+        for doc_id, changes in zip(three, (20, 5, 0)):
+            copy = list(base)
+            for place in rng.sample(range(300), changes):
+                copy[place] = word()
+            group.append((doc_id, " ".join(copy)))
+        docs += group
+        expected |= brute_classes(group)
+    got = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == expected
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 99), (100, 100), (None, 5), (100, 99)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
