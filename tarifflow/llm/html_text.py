@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tarifflow.sources import read_table
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("head title script style template noscript iframe object svg math audio video canvas datalist".split())
+HIDDEN = set("head title script style template noscript iframe object audio video canvas datalist annotation annotation-xml".split())
+# What these hold never ends an element around them.
+SEALED = {"template", "noscript", "iframe"}
 IN_HEAD = set("title meta link base script style noscript template".split())
 # Blocks that stand apart from their neighbours by an empty line, and other blocks.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
@@ -25,6 +27,11 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
         "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
         "option": ({"option"}, {"select"})}
+# Drawings and formulas end where one of these begins, unless it lies in an element that holds HTML.
+FOREIGN = {"svg", "math"}
+HTML_ONLY = set("b big blockquote br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 hr i img li menu nobr ol p pre ruby s "
+                "small span strong strike sub sup table tt u ul var".split())
+HOLDS_HTML = set("foreignobject desc title mi mo mn ms mtext annotation-xml".split())
 # Elements nested deeper than this become siblings, as browsers do it too.
 DEEPEST = 200
 # Longer cells don't widen their column.
@@ -61,12 +68,14 @@ class TreeBuilder(HTMLParser):
             if self.open[i].tag in tags:
                 del self.open[i:]
                 return
-            if self.open[i].tag in within:
+            if self.open[i].tag in within or self.open[i].tag in SEALED:
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
             self._end({"head"}, BLOCKS)
+        if tag in HTML_ONLY:
+            self._end(FOREIGN, BLOCKS | HOLDS_HTML)
         if tag in BLOCKS:
             self._end({"p"}, BLOCKS - {"p"})
         if tag in ENDS:
@@ -79,7 +88,9 @@ class TreeBuilder(HTMLParser):
             self.open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in ("html", "body"):
+        if tag in HIDDEN or tag in FOREIGN:
+            self._end({tag}, set())
+        elif tag not in ("html", "body"):
             self._end({tag}, {"table"} if tag in BLOCKS and tag != "table" else BLOCKS - {tag})
 
     def handle_data(self, data: str) -> None:
@@ -99,10 +110,27 @@ def _flow(element: Element) -> Iterator:
             yield BREAK
         elif child.tag in BLOCKS:
             yield child
+        elif child.tag == "svg":
+            yield from _drawn(child)
         else:
             yield from _flow(child)
 
 
+def _drawn(element: Element, in_text: bool = False) -> Iterator:
+    """What a drawing shows as text: its text elements, and the HTML in it, each apart from the others."""
+    for child in element.children:
+        if isinstance(child, str):
+            if in_text:
+                yield child
+        elif child.visible and child.tag not in ("desc", "metadata"):
+            apart = child.tag in ("text", "foreignobject")
+            if apart:
+                yield " "
+            yield from _flow(child) if child.tag == "foreignobject" else _drawn(child, in_text or apart)
+            if apart:
+                yield " "
+
+
 def _rows(part_of_table: Element, loose: list[str]) -> list[list[list[str]]]:
     """The rows of a table, each a list of cells, each a list of lines; other content goes to ``loose``."""
     rows, row = [], None
@@ -184,7 +212,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """The visible text of every page: ``page_id`` and ``text``.
 
     Missing end tags are implied as browsers do it. Scripts, styles, the head and hidden elements are left
-    out. Paragraphs, headings, lists and tables stand apart by an empty line, list items carry their mark,
+    out; formulas and the text of drawings are kept. Paragraphs, headings, lists and tables stand apart by an empty line, list items carry their mark,
     and table cells are aligned in columns. A null or empty page gives an empty text; repeated rows are
     rendered again; an empty table gives no rows.
     """

@@ -20,6 +20,12 @@ CASES = {
     "<head><title>t</title><style>p{}</style><body>x<script>var a='</p>'</script>y<p hidden>no</p>": "xy",
     "<p style='display: none'>no</p><template>no</template>yes<!-- no -->": "yes",
     "<pre>a\n  b</pre>": "a\n  b", "a &amp; b &lt;i&gt;": "a & b <i>", "": "", "<p>": "", "</p></b>x</div>": "x",
+    "<body><noscript><p>Turn on scripts</noscript>after": "after", "<p>a<noscript><p>no</div></noscript>b": "ab",
+    "<div><template><div><p>no</template>a</div>b": "a\nb", "<object><div>no</object>a<iframe><p>no</iframe>b": "ab",
+    "<video><p>no</video>a": "a", "<div><video></div>a": "a",
+    "x <math><mi>a</mi><mo>+</mo><mi>b</mi><annotation>no</annotation></math> y": "x a+b y",
+    "a<svg><title>no</title><desc>no</desc>no<g><text>One <tspan>two</tspan></text><text>three</text></g></svg>b": "a One two three b",
+    "<svg><foreignObject><div>in</div></foreignObject><path></svg>a": "in\na", "<svg><path><p>a</p>b": "a\n\nb",
     "<b><p>a</b>b</p>c": "ab\n\nc", "<title>no</title>body without tags": "body without tags",
 }
 
