@@ -19,8 +19,9 @@ from pyspark.sql.types import StringType
 
 from tarifflow.sources import read_table
 
-# Any long run of the characters that keys are written in, and whole private key blocks.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.~-])[A-Za-z0-9+/_=.~-]{16,}"
+# Any long run of the characters that keys are written in, with '=' only as padding at its end, and whole
+# private key blocks.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.~-])[A-Za-z0-9+/_.~-]{16,}(?:={1,2}(?![A-Za-z0-9+/_.~=-]))?"
                        r"|-----BEGIN [A-Z ]*PRIVATE KEY-----.*?-----END [A-Z ]*PRIVATE KEY-----", re.DOTALL)
 BEFORE, AFTER = 48, 16
 MASK = "[secret]"
@@ -28,6 +29,11 @@ MASK = "[secret]"
 # Words before a value that suggest a credential, and words that suggest a harmless code.
 SECRET_WORDS = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|bearer|credential", re.I)
 HARMLESS_WORDS = re.compile(r"commit|sha-?\d|md5|hash|checksum|digest|integrity|uuid|guid|revision|etag|example", re.I)
+# A value of any length that is assigned to a name with such a word. An '&' ends it only outside quotes.
+ASSIGNED = re.compile(rf"(?:{SECRET_WORDS.pattern})[\w.-]{{0,64}}+[\"']?\s*+(?:=>|:=|[=:])\s*+"
+                      r"(?:\"([^\"\s]+)\"|'([^'\s]+)'|([^\s\"'&]+))", re.I)
+# Values that stand for a secret kept elsewhere, or for none: variables, calls, types and fillers.
+PLACEHOLDER = re.compile(r"[$%]\w*|[$%]?[{<(\[].*|[\w.]+[(\[].*|(.)\1*|none|null|nil|true|false|undefined|str(ing)?|text|bytes", re.I)
 # Common word parts of English, German, French, Spanish and program code.
 WORD_PARTS = ("able about access action after algorithm application array base block bank call class client code comment "
               "config content control count create data date default delete description device direct document down "
@@ -42,7 +48,7 @@ WORD_PARTS = ("able about access action after algorithm application array base b
               "para cion dad mente ado").split()
 _WORDS = re.compile("|".join(sorted(WORD_PARTS, key=len, reverse=True)), re.I)
 FEATURES = ["length", "entropy", "digits", "capitals", "class_changes", "vowel_changes", "words", "slashes", "separators",
-            "after_path", "secret_words", "harmless_words", "assigned", "hex", "key_block"]
+            "after_path", "secret_words", "harmless_words", "assigned", "hex", "key_block", "placeholder"]
 
 
 def describe(before: str, value: str, after: str) -> list[float]:
@@ -58,14 +64,21 @@ def describe(before: str, value: str, after: str) -> list[float]:
             sum(map(value.count, "._-~")) / size, float(bool(re.search(r"[/\\:@]\S*$", before))),
             float(bool(SECRET_WORDS.search(before))), float(bool(HARMLESS_WORDS.search(before))),
             float(bool(re.search(r"[=:]\s*[\"']?$", before)) + (after[:1] in ("'", '"'))),
-            float(all(c in string.hexdigits for c in value)), float(value.startswith("-----BEGIN"))]
+            float(all(c in string.hexdigits for c in value)), float(value.startswith("-----BEGIN")),
+            float(bool(PLACEHOLDER.fullmatch(value)))]
 
 
 def candidates(text: str | None) -> Iterator[tuple[int, int, list[float]]]:
-    """Start, stop and features of every candidate in a text."""
-    for match in CANDIDATE.finditer(text or ""):
-        start, stop = match.span()
-        yield start, stop, describe(text[max(0, start - BEFORE):start], match[0], text[stop:stop + AFTER])
+    """Start, stop and features of every candidate in a text, in order; candidates may overlap."""
+    spans = {match.span() for match in CANDIDATE.finditer(text or "")}
+    for match in ASSIGNED.finditer(text or ""):
+        start, stop = match.span(match.lastindex)
+        if match.lastindex == 3:
+            stop = start + len(match[3].rstrip(",;.)}]"))
+        if stop > start:
+            spans.add((start, stop))
+    for start, stop in sorted(spans):
+        yield start, stop, describe(text[max(0, start - BEFORE):start], text[start:stop], text[stop:stop + AFTER])
 
 
 def starter_findings(n: int = 4000, seed: int = 7) -> list[tuple[str, str, str, bool]]:
@@ -81,7 +94,11 @@ def starter_findings(n: int = 4000, seed: int = 7) -> list[tuple[str, str, str,
     syllables = lambda: "".join(run("bcdfghlmnprstvwz", 0, 2) + run("aeiou", 1, 2) + run("nrstlm", 0, 2) for _ in range(rng.randint(5, 14)))
     key_word = lambda: rng.choice(["token", "secret", "api_key", "apikey", "password", "access_key", "auth_token", "Authorization: Bearer"])
     setting = lambda: rng.choice(["{} = \"", "{}=", "{}: ", "{}: '", "\"{}\": \"", "{} "]).format(rng.choice([str.upper, str.lower, str])(key_word()))
-    secret = [lambda: (setting(), hexadecimal()), lambda: (setting(), run(base62, 20, 64)),
+    quoted = lambda: rng.choice(["{} = \"", "{}='", "\"{}\": \""]).format(rng.choice([str.upper, str.lower])(key_word()))
+    plain = lambda: rng.choice(["{}=", "{} = ", "{}: "]).format(rng.choice([str.upper, str.lower])(key_word()))
+    password = lambda: "".join(rng.sample(p := rng.choice(WORD_PARTS) + run(base62 + "!#*?@", 1, 7) + run(string.digits, 1, 3), len(p)) if rng.random() < 0.5
+                               else [rng.choice(WORD_PARTS), run(string.digits, 1, 4), run("!#*?@", 0, 2)])
+    secret = [lambda: (setting(), hexadecimal()), lambda: (quoted(), password()), lambda: (plain(), password()), lambda: (setting(), run(base62, 20, 64)),
               lambda: (setting(), run(base62 + "+/", 40, 88) + rng.choice(["", "=", "=="])),
               lambda: (rng.choice([" ", "key ", "= "]), rng.choice(["AKIA", "ghp_", "sk_live_", "xoxb-", "glpat-"]) + run(base62, 16, 40)),
               lambda: (" ", "-----BEGIN PRIVATE KEY-----\n" + run(base62 + "+/", 200, 900) + "\n-----END PRIVATE KEY-----")]
@@ -91,7 +108,9 @@ def starter_findings(n: int = 4000, seed: int = 7) -> list[tuple[str, str, str,
                 lambda: (" ", "".join(w.title() for w in rng.choices(WORD_PARTS, k=5))), lambda: (" ", run(string.digits, 16, 24)),
                 lambda: (rng.choice([" ", setting()]), run("x", 16, 40)), lambda: (" ", run(rng.choice("-=_."), 16, 80)),
                 lambda: (rng.choice(["uuid ", " ", "id="]), "-".join(run("0123456789abcdef", k) for k in (8, 4, 4, 4, 12))),
-                lambda: ("www.", ".".join(rng.choices(WORD_PARTS, k=5))), lambda: (" ", "-".join(rng.choices(WORD_PARTS, k=5)))]
+                lambda: ("www.", ".".join(rng.choices(WORD_PARTS, k=5))), lambda: (" ", "-".join(rng.choices(WORD_PARTS, k=5))),
+                lambda: (plain(), rng.choice(WORD_PARTS)), lambda: (" ", rng.choice([str.upper, str.lower])("_".join([*rng.choices(WORD_PARTS, k=2), *rng.choices(["secret", "access", "token", "key", "password"], k=2)]))),
+                lambda: (rng.choice([plain, quoted])(), rng.choice(["${{{}}}", "${}", "<{}>", "get_{}()", "{}[0]", "None", "null", "string", "*****", "xxxx"]).format(rng.choice(WORD_PARTS)))]
     out = []
     for i in range(n):
         before, value = rng.choice(secret if i % 2 else harmless)()
@@ -116,6 +135,18 @@ class Forest:
         return votes / len(self.trees)
 
 
+def secrets(text: str | None, forest: Forest, least: float) -> list[tuple[int, int, float]]:
+    """Start, stop and score of the candidates that are secrets; those that overlap are one."""
+    found: list[tuple[int, int, float]] = []
+    for start, stop, features in candidates(text):
+        if (score := forest.share(features)) >= least:
+            if found and start < found[-1][1]:
+                first, last, other = found.pop()
+                start, stop, score = first, max(last, stop), max(other, score)
+            found.append((start, stop, score))
+    return found
+
+
 def fit_forest(findings: DataFrame, trees: int = 30, depth: int = 7) -> Forest:
     """Learns from reviewed findings: ``before``, ``value``, ``after`` (strings) and ``secret`` (boolean).
 
@@ -157,7 +188,7 @@ def find_secrets(docs: DataFrame, forest: Forest, least: float = 0.5) -> DataFra
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(doc_id, start, stop - start, score) for doc_id, text in zip(*(c.to_pylist() for c in batch.columns))
-                    for start, stop, features in candidates(text) if (score := forest.share(features)) >= least]
+                    for start, stop, score in secrets(text, forest, least)]
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.float64()))],
@@ -172,10 +203,9 @@ def mask_secrets(docs: DataFrame, forest: Forest, least: float = 0.5) -> DataFra
 
     def mask(text: str | None) -> str | None:
         parts, end = [], 0
-        for start, stop, features in candidates(text):
-            if forest.share(features) >= least:
-                parts += [text[end:start], MASK]
-                end = stop
+        for start, stop, _ in secrets(text, forest, least):
+            parts += [text[end:start], MASK]
+            end = stop
         return "".join([*parts, text[end:]]) if parts else text
 
     def masked(texts: pd.Series) -> pd.Series:

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tarifflow.llm.secret_scan import (candidates, describe, find_secrets, mask_secrets, secrets_in_documents,
+from tarifflow.llm.secret_scan import (candidates, describe, find_secrets, mask_secrets, secrets, secrets_in_documents,
                                        starter_findings, starter_forest)
 
 
@@ -38,3 +38,14 @@ def test_masking_and_odd_rows(spark, forest):
     assert [r.text for r in got] == [t and t.replace(key, "[secret]") for t in [*texts, texts[2]]]
     assert got[0].score == "s" and list(candidates(None)) == []
     assert find_secrets(docs.where("doc_id < 0"), forest).count() == 0
+
+
+def test_short_passwords_and_unquoted_settings(forest):
+    key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"  # this and the passwords are made up for the test
+    texts = {'password = "hunter2"': "hunter2", "db_password: 'Xk4!pq'": "Xk4!pq", '{"passwd": "tr0ub4dor&3"}': "tr0ub4dor&3",
+             f"API_TOKEN={key}": key, f"export SERVICE_ACCESS_TOKEN={key}\n": key, "PASSWORD=blue42sky": "blue42sky",
+             f"secret_key={key[:30]}==": key[:30] + "=="}
+    for text, value in texts.items():
+        assert [text[a:b] for a, b, _ in secrets(text, forest, 0.5)] == [value]
+    for text in ("password = None", "password: string", "token = get_token()", "PASSWORD=${DB_PASSWORD}", f"commit={key}"):
+        assert secrets(text, forest, 0.5) == []
