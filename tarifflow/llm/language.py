@@ -20,6 +20,8 @@ ORDER, BITS = 4, 12
 # Labelled text that is learned from, in characters per language; a random choice of whole documents.
 SAMPLE_CHARS = 3_000_000
 SLICE_CHARS = 1_000_000
+# Documents of one language differ by at least this much in cross-entropy per symbol, however long they are.
+LEAST_SPREAD = 0.05
 UNKNOWN = "und"
 VERDICT = StructType().add("lang_pred", StringType()).add("score", DoubleType()).add("rejected", BooleanType())
 
@@ -99,16 +101,18 @@ class LanguageModel:
     """Character models of some languages, and how sure and how unusual their verdicts are.
 
     ``steepness`` and ``offset`` turn the lead over the second-best language into the probability of
-    being right. ``usual`` and ``spread`` describe the cross-entropy of labelled text, and ``limit`` how
-    far above it a text may lie before it counts as no known language.
+    being right. ``usual`` is the cross-entropy of labelled text in each language. Texts differ from it by
+    ``noise`` over the root of their length, and by ``spread`` however long they are; ``limit`` is how many
+    times both together a text may lie above it before it counts as no known language.
     """
 
     languages: list[str]
     table: BackoffTable
     steepness: float = 1.0
     offset: float = 0.0
-    usual: float = 0.0
-    spread: float = 1.0
+    usual: np.ndarray | float = 0.0
+    noise: float = 1.0
+    spread: float = LEAST_SPREAD
     limit: float = float("inf")
 
     def losses(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -122,13 +126,17 @@ class LanguageModel:
                 loss[first + full] = -sums / np.diff(cuts)[full, None]
         return number, loss
 
+    def excess(self, number: np.ndarray, loss: np.ndarray) -> np.ndarray:
+        """How far each text lies above the usual cross-entropy of its best language, in usual differences."""
+        usual = np.broadcast_to(self.usual, loss.shape[1:])[loss.argmin(axis=1)]
+        return (loss.min(axis=1) - usual) / np.sqrt(self.noise ** 2 / np.maximum(number, 1) + self.spread ** 2)
+
     def verdicts(self, number: np.ndarray, loss: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Best language (its place), the probability that it is right, and whether the text is rejected."""
         ranked = np.sort(loss, axis=1)
         lead = (ranked[:, 1] - ranked[:, 0] if loss.shape[1] > 1 else np.ones(len(loss))) * np.sqrt(number)
         sure = 1 / (1 + np.exp(-np.clip(self.steepness * lead + self.offset, -30, 30)))
-        excess = (ranked[:, 0] - self.usual) * np.sqrt(number) / self.spread
-        return loss.argmin(axis=1), sure, (number == 0) | (excess > self.limit)
+        return loss.argmin(axis=1), sure, (number == 0) | (self.excess(number, loss) > self.limit)
 
     def calibrate(self, number: np.ndarray, loss: np.ndarray, truth: np.ndarray) -> None:
         """Sets the calibration from labelled texts that the character models have not seen."""
@@ -143,9 +151,13 @@ class LanguageModel:
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
             w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (target - p) - 1e-3 * w)
         self.steepness, self.offset = float(max(w[0], 0)), float(w[1])
-        self.usual = float(np.average(ranked[:, 0], weights=number))
-        self.spread = float(np.sqrt(np.mean(number * (ranked[:, 0] - self.usual) ** 2))) or 1.0
-        self.limit = 2 * max(3.0, float(((ranked[:, 0] - self.usual) * np.sqrt(number) / self.spread).max()))
+        overall = np.average(ranked[:, 0], weights=number)
+        self.usual = np.array([np.average(ranked[best == i, 0], weights=number[best == i]) if (best == i).any() else overall
+                               for i in range(loss.shape[1])])
+        apart = ranked[:, 0] - self.usual[best]
+        self.noise = float(np.sqrt(np.mean(number * apart ** 2))) or 1.0
+        self.spread = max(LEAST_SPREAD, float(np.sqrt(np.average(apart ** 2, weights=number))))
+        self.limit = 2 * max(3.0, float(self.excess(number, loss).max()))
 
 
 def fit_language_model(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> LanguageModel | None:

@@ -46,3 +46,16 @@ def test_odd_rows(spark, sf001):
     assert {r.lang_pred for r in identify_languages(odd, None).collect()} == {"und"}
     kept = identify_languages(docs, model).where("NOT rejected").count()
     assert kept == docs.count()
+
+
+def test_very_long_clean_texts_are_kept(spark, sf001):
+    """A text that reads like the least usual document of its language is kept at any length."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    model = fit_language_model(docs)
+    rows = docs.select("lang", "text").toPandas()
+    number, loss = model.losses(rows["text"].tolist())
+    for lang, own in rows.assign(loss=loss.min(axis=1), n=number).groupby("lang"):
+        text = own[own["n"] > 200].sort_values("loss")["text"].iloc[-1]
+        long = (text + " ") * (5_000_000 // len(text))
+        best, _, rejected = model.verdicts(*model.losses([long]))
+        assert model.languages[best[0]] == lang and not rejected[0]
