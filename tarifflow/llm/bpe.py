@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tarifflow.llm.tokens import PieceEncoder, read_vocabulary
+from tarifflow.llm.tokens import PRINTABLE_BYTES, PieceEncoder, read_vocabulary
 from tarifflow.sources import read_table
 
 # Parts from which scanning for the lowest rank costs more than keeping the ranks in a heap.
@@ -22,9 +22,6 @@ LONG_WORD = 200
 # Texts that are encoded together, in documents: few enough for their pieces to stay in a processor cache.
 SLICE = 64
 NO_MERGE = 1 << 40
-# Vocabulary files write these bytes as the characters of the same number, and the others, in order,
-# as the characters from number 256 on.
-PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # A lone word of Latin letters, which every splitter leaves whole.
 LATIN_WORD = re.compile("[ ]?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 

@@ -14,7 +14,7 @@ from tarifflow.sources import read_table
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
-# Texts that are tokenized together, in documents: few enough for their pieces to stay in a processor cache.
+# Documents whose pieces are returned together.
 SLICE = 64
 
 
@@ -93,7 +93,7 @@ def pack_documents(docs: DataFrame, size: int = 1024, open_windows: int = 32, en
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(vocabulary)
+        encode = library_encoder(vocabulary)
         packer = WindowPacker(size, open_windows, TaskContext.get().partitionId() << 33)
 
         def table(rows: list[tuple]) -> pa.RecordBatch:
@@ -102,9 +102,8 @@ def pack_documents(docs: DataFrame, size: int = 1024, open_windows: int = 32, en
         for batch in batches:
             for low in range(0, batch.num_rows, SLICE):
                 part = batch.slice(low, SLICE)
-                texts = encoder.encode(t or "" for t in part.column(1).to_pylist())
-                rows = [row for doc_id, ids in zip(part.column(0).to_pylist(), texts)
-                        for row in packer.add(doc_id, ids + end)]
+                rows = [row for doc_id, text in zip(*(c.to_pylist() for c in part.columns))
+                        for row in packer.add(doc_id, encode(text or "").tobytes() + end)]
                 if rows:
                     yield table(rows)
         if rows := list(packer.finish()):

@@ -30,10 +30,24 @@ def rows(spark, texts):
 
 
 def test_both_encoders_equal_the_library(expected):
-    for encoder in (library_encoder(read_vocabulary()), BytePairCoder(read_vocabulary()).encoder):
-        for _ in range(2):  # the second time from the cache
-            got = encoder.encode(expected)
-            assert [list(array("I", ids)) for ids in got] == list(expected.values())
+    assert [library_encoder(read_vocabulary())(text).tolist() for text in expected] == list(expected.values())
+    encoder = BytePairCoder(read_vocabulary()).encoder
+    for _ in range(2):  # the second time from the cache
+        assert [list(array("I", ids)) for ids in encoder.encode(expected)] == list(expected.values())
+
+
+def test_every_character_is_split_alike():
+    """Both libraries put each character in the same class: letter, digit, mark or white space."""
+    tokenizer, encode = Tokenizer.from_str(read_vocabulary()), library_encoder(read_vocabulary())
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x20000), *range(0xE0000, 0xE0200)])
+    texts = [f"a{c}b 1{c}2 .{c}. {c} {c}{c}" for c in characters]
+    for text, own in zip(texts, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+        assert encode(text).tolist() == own.ids, repr(text)
+
+
+def test_very_long_white_space():
+    ids = library_encoder(read_vocabulary())(" " * 3_000_000 + "a")
+    assert len(ids) == 3_000_000 and len(set(ids[:-1].tolist())) == 1
 
 
 def test_encoding_round_trip(spark, expected):
