@@ -80,9 +80,9 @@ class Member(io.RawIOBase):
                 return len(content)
         return 0
 
-    def leave(self) -> None:
-        """Puts the file at the next member."""
-        if self.length and not self.inflater.eof:
+    def leave(self, skip: bool) -> None:
+        """Puts the file at the next member; without ``skip`` the rest is inflated, which checks the content."""
+        if skip and self.length and not self.inflater.eof:
             self.file.seek(self.start + self.length)
             if (magic := self.file.read(2)) in (b"", b"\x1f\x8b"):
                 self.file.seek(-len(magic), io.SEEK_CUR)
@@ -131,7 +131,7 @@ def read_records(file: io.BufferedReader, wanted: Callable[[dict], bool], with_p
                 left = 0
             yield record
         if member:
-            member.leave()
+            member.leave(skip="payload" not in record)
         else:
             file.seek(left, io.SEEK_CUR)
 
