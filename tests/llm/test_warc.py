@@ -58,7 +58,7 @@ def test_unwanted_payloads_are_not_inflated():
         got = list(warc.read_records(io.BufferedReader(io.BytesIO(file)), lambda r: r["warc_type"] == "response", True))
         assert [(r["payload_length"], len(r["payload"])) for r in got] == [(3_000_000, 3_000_000)]
     broken = bytearray(b"".join(map(warc._member, content)))
-    broken[1500:2500] = bytes(1000)  # ruins the first record's content, which nobody asks for
+    broken[1500:2500] = b"\xa5" * 1000  # ruins the first record's content, which nobody asks for
     got = list(warc.read_records(io.BufferedReader(io.BytesIO(broken)), lambda r: r["warc_type"] == "response", True))
     assert len(got) == 1
     with pytest.raises(zlib.error):
