@@ -147,3 +147,20 @@ def normal_quantile(p: np.ndarray) -> np.ndarray:
     val[~near] = _poly(_E, r2) / _poly(_F, r2)
     out[tail] = np.where(q[tail] < 0, -val, val)
     return out
+
+
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    """ln of the gamma function of positive values, by Stirling's series after shifting small ones up by 8."""
+    small = x < 8
+    z = np.where(small, x + 8, x)
+    inverse_square = 1 / (z * z)
+    tail = (1 / 12 - inverse_square * (1 / 360 - inverse_square * (1 / 1260 - inverse_square * (
+        1 / 1680 - inverse_square * (1 / 1188 - inverse_square * 691 / 360360))))) / z
+    value = (z - 0.5) * np.log(z) - z + 0.5 * math.log(2 * math.pi) + tail
+    if small.any():
+        low = x[small]
+        product = np.ones_like(low)
+        for i in range(8):
+            product *= low + i
+        value[small] -= np.log(product)
+    return value

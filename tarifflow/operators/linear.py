@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tarifflow.functions.distributions import (
     f_upper_tail,
@@ -69,6 +70,11 @@ class Design:
             col += 1
         return x
 
+    def known(self, pdf: pd.DataFrame) -> np.ndarray:
+        """Whether each row has all its numbers and only levels of the design."""
+        return np.logical_and.reduce([pdf[f].isin(lv).to_numpy() for f, lv in zip(self.categorical, self.levels)]
+                                     + [pdf[n].notna().to_numpy() for n in self.numeric])
+
     def linear_predictor(self, beta: np.ndarray) -> Column:
         """``x'b`` as a column; NULL when a factor is NULL or a level is not in the design."""
         expr = F.lit(float(beta[0]))
@@ -111,25 +117,29 @@ def _sum_matrices(parts: DataFrame, size: int) -> np.ndarray:
     return out
 
 
-def gram(df: DataFrame, design: Design, y: str) -> dict[str, np.ndarray | float]:
-    """X'X, X'y, n, sum y and sum y^2 over the rows, from one distributed pass."""
+def _weights(pdf: pd.DataFrame, weight: str | None) -> np.ndarray:
+    return np.ones(len(pdf)) if weight is None else pdf[weight].to_numpy(dtype=float)
+
+
+def gram(df: DataFrame, design: Design, y: str, weight: str | None = None) -> dict[str, np.ndarray | float]:
+    """X'VX, X'Vy, the row count, and the sums of v and v y, from one distributed pass; v is the weight or 1."""
     k = design.k
-    cols = list(design.categorical) + list(design.numeric) + [y]
+    cols = dict.fromkeys([*design.categorical, *design.numeric, y, *([weight] if weight else [])])
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         xtx, xty, s = np.zeros((k, k)), np.zeros(k), np.zeros(3)
         for pdf in batches:
-            x = design.matrix(pdf)
-            yy = pdf[y].to_numpy(dtype=float)
-            xtx += x.T @ x
-            xty += x.T @ yy
-            s += [len(yy), yy.sum(), yy @ yy]
+            x, v = design.matrix(pdf), _weights(pdf, weight)
+            vy = v * pdf[y].to_numpy(dtype=float)
+            xtx += (x * v[:, None]).T @ x
+            xty += x.T @ vy
+            s += [len(vy), v.sum(), vy.sum()]
         yield pd.DataFrame({"stats": [np.concatenate([xtx.ravel(), xty, s]).tolist()]})
 
     parts = df.select(*cols).mapInPandas(partial, "stats array<double>")
     v = _sum_matrices(parts, k * k + k + 3)
     return {"xtx": v[:k * k].reshape(k, k), "xty": v[k * k:k * k + k], "n": v[-3],
-            "sum_y": v[-2], "sum_yy": v[-1]}
+            "weight": v[-2], "sum_y": v[-1]}
 
 
 @dataclass
@@ -183,20 +193,20 @@ def inverse(gram_matrix: np.ndarray) -> np.ndarray:
     return np.linalg.pinv(gram_matrix / scale, rcond=1e-14, hermitian=True) / scale
 
 
-def fit_ols(df: DataFrame, design: Design, y: str) -> OlsFit:
-    """Unweighted least squares: one Gram pass, a k x k solve, then one residual pass.
+def fit_ols(df: DataFrame, design: Design, y: str, weight: str | None = None) -> OlsFit:
+    """Least squares, unweighted unless ``weight`` is named: one Gram pass, a k x k solve, one residual pass.
 
     The residual sum of squares is summed directly rather than expanded from
     the Gram matrix, which would cancel catastrophically on loss-sized targets.
     """
-    g = gram(df, design, y)
+    g = gram(df, design, y, weight)
     xtx_inv = inverse(g["xtx"])
     beta = xtx_inv @ g["xty"]
     beta += xtx_inv @ (g["xty"] - g["xtx"] @ beta)
-    mean_y = g["sum_y"] / g["n"]
-    fitted = design.linear_predictor(beta)
-    r = df.agg(F.sum(F.pow(F.col(y) - fitted, 2)).alias("rss"),
-               F.sum(F.pow(F.col(y) - F.lit(mean_y), 2)).alias("tss")).first()
+    mean_y = g["sum_y"] / g["weight"]
+    fitted, v = design.linear_predictor(beta), F.col(weight) if weight else F.lit(1.0)
+    r = df.agg(F.sum(v * F.pow(F.col(y) - fitted, 2)).alias("rss"),
+               F.sum(v * F.pow(F.col(y) - F.lit(mean_y), 2)).alias("tss")).first()
     return OlsFit(design, beta, xtx_inv, int(g["n"]), float(r["rss"]), float(r["tss"]))
 
 
@@ -259,60 +269,126 @@ class GlmFit:
                       self.dispersion, bool(self.converged)))
 
 
-def _likelihood_pass(df: DataFrame, design: Design, y: str, power: float, beta: np.ndarray) -> dict:
-    """Sums over the rows at ``beta``, from one distributed pass.
+@dataclass(frozen=True)
+class Target:
+    """What a model is fitted to: a column, and a column of case weights if it has any."""
+    y: str
+    weight: str | None = None
+
 
-    ``score`` is X'(y - mu) mu^(1-p), ``observed`` minus its derivative, and ``expected`` X'WX with
-    W = mu^(2-p); with them come the row count, the deviance and the Pearson chi-square.
+def _likelihood_pass(df: DataFrame, design: Design, targets: list[Target], power: float, betas: list[np.ndarray],
+                     expected: bool = False) -> list[dict]:
+    """Sums over the rows for each target at its ``beta``, all from one distributed pass.
+
+    ``score`` is X'V(y - mu) mu^(1-p) with V the case weights. ``information`` is minus its derivative or, if
+    ``expected`` is asked for, X'WX with W = v mu^(2-p). With them come the row count, the deviance and the
+    Pearson chi-square.
     """
-    k, p = design.k, power
-    cols = list(design.categorical) + list(design.numeric) + [y]
+    k, p, size = design.k, power, design.k ** 2 + design.k + 3
+    cols = dict.fromkeys([*design.categorical, *design.numeric, *(t.y for t in targets),
+                          *(t.weight for t in targets if t.weight)])
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        expected, observed, score, s = np.zeros((k, k)), np.zeros((k, k)), np.zeros(k), np.zeros(3)
+        sums = np.zeros((len(targets), size))
         for pdf in batches:
             x = design.matrix(pdf)
-            yy = pdf[y].to_numpy(dtype=float)
-            with np.errstate(over="ignore", invalid="ignore"):
-                mu = np.exp(x @ beta)
-                a, b = mu ** (2.0 - p), yy * mu ** (1.0 - p)
-                expected += (x * a[:, None]).T @ x
-                observed += (x * ((2.0 - p) * a + (p - 1.0) * b)[:, None]).T @ x
-                score += x.T @ (b - a)
-                full = np.power(np.maximum(yy, 0.0), 2.0 - p) / ((1 - p) * (2 - p))
-                s += [len(yy), 2.0 * (full - b / (1 - p) + a / (2 - p)).sum(), ((yy - mu) ** 2 / mu ** p).sum()]
-        yield pd.DataFrame({"stats": [np.concatenate([expected.ravel(), observed.ravel(), score, s]).tolist()]})
-
-    v = _sum_matrices(df.select(*cols).mapInPandas(partial, "stats array<double>"), 2 * k * k + k + 3)
-    return {"expected": v[:k * k].reshape(k, k), "observed": v[k * k:2 * k * k].reshape(k, k),
-            "score": v[2 * k * k:-3], "n": v[-3], "deviance": v[-2], "pearson": v[-1]}
+            for own, target, beta in zip(sums, targets, betas):
+                yy, v = pdf[target.y].to_numpy(dtype=float), _weights(pdf, target.weight)
+                with np.errstate(over="ignore", invalid="ignore"):
+                    mu = np.exp(x @ beta)
+                    a, b = v * mu ** (2.0 - p), v * yy * mu ** (1.0 - p)
+                    w = a if expected else (2.0 - p) * a + (p - 1.0) * b
+                    full = v * np.power(np.maximum(yy, 0.0), 2.0 - p) / ((1 - p) * (2 - p))
+                    own[:k * k] += ((x * w[:, None]).T @ x).ravel()
+                    own[k * k:-3] += x.T @ (b - a)
+                    own[-3:] += [len(yy), 2.0 * (full - b / (1 - p) + a / (2 - p)).sum(), (v * (yy - mu) ** 2 / mu ** p).sum()]
+        yield pd.DataFrame({"stats": [sums.ravel().tolist()]})
+
+    found = _sum_matrices(df.select(*cols).mapInPandas(partial, "stats array<double>"), len(targets) * size)
+    return [{"information": v[:k * k].reshape(k, k), "score": v[k * k:-3], "n": v[-3], "deviance": v[-2], "pearson": v[-1]}
+            for v in found.reshape(len(targets), size)]
 
 
-def fit_tweedie_glm(df: DataFrame, design: Design, y: str, power: float = 1.85, max_iter: int = 100,
-                    tol: float = 1e-16) -> GlmFit:
-    """Unweighted Tweedie GLM with log link by Newton's method, one distributed pass per step.
+@dataclass
+class _Ascent:
+    """The state of one model's Newton steps."""
+    beta: np.ndarray
+    now: dict
+    step: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    gain: float = 0.0
+    size: float = 1.0
+    steps: int = 0
+    active: bool = True
+    converged: bool = False
+
+    def aim(self) -> None:
+        self.step, self.size = inverse(self.now["information"]) @ self.now["score"], 1.0
+        self.gain = float(self.step @ self.now["score"])
+
+    def take(self, new: dict, max_iter: int, tol: float) -> None:
+        """Takes the step that led to ``new``, or halves it if the deviance rose."""
+        if new["deviance"] <= self.now["deviance"] * (1 + 1e-12):
+            self.beta, self.now, self.steps = self.beta + self.size * self.step, new, self.steps + 1
+            self.converged = self.size == 1.0 and self.gain <= tol * new["deviance"]
+            self.active = not self.converged and self.steps < max_iter
+            self.aim()
+        else:
+            self.size /= 2
+            self.active = self.size > 1e-12
+
+
+def fit_tweedie_glms(df: DataFrame, design: Design, targets: list[Target], power: float = 1.85, max_iter: int = 100,
+                     tol: float = 1e-16) -> list[GlmFit]:
+    """Tweedie GLMs with log link, one per target, by Newton's method; each step of all of them is one pass.
 
     For powers between 1 and 2 the deviance is convex in the coefficients, so a step that raises it, or
-    makes it non-finite, is halved until it doesn't. The fit has converged when the step before the last
-    was expected to lower the deviance by no more than ``tol`` of it; the last step then squares the error.
-    If no part of a step helps, or ``max_iter`` steps were taken, the last good estimate is returned as
-    not converged. Cache ``df``.
+    makes it non-finite, is halved until it doesn't. A fit has converged when the step before the last was
+    expected to lower the deviance by no more than ``tol`` of it; the last step then squares the error. If
+    no part of a step helps, or ``max_iter`` steps were taken, the last good estimate is returned as not
+    converged. Each fit equals the one that its target gets alone, and leaves the passes once it is done.
+    Cache ``df``.
     """
-    mean_y = float(df.agg(F.avg(y)).first()[0])
-    beta = np.zeros(design.k)
-    beta[0] = math.log(mean_y) if mean_y > 0 else 0.0
-    now = _likelihood_pass(df, design, y, power, beta)
-    converged, it = False, 0
-    while not converged and it < max_iter:
-        step = inverse(now["observed"]) @ now["score"]
-        gain = float(step @ now["score"])
-        size, new = 1.0, _likelihood_pass(df, design, y, power, beta + step)
-        while not new["deviance"] <= now["deviance"] * (1 + 1e-12) and size > 1e-12:
-            size /= 2
-            new = _likelihood_pass(df, design, y, power, beta + size * step)
-        if not new["deviance"] <= now["deviance"] * (1 + 1e-12):
-            break
-        beta, now, it = beta + size * step, new, it + 1
-        converged = size == 1.0 and gain <= tol * now["deviance"]
-    return GlmFit(design, power, beta, inverse(now["expected"]), int(now["n"]), float(now["deviance"]),
-                  float(now["pearson"]), it, converged)
+    weight = lambda t: F.col(t.weight) if t.weight else F.lit(1.0)
+    means = df.agg(*(F.try_divide(F.sum(weight(t) * F.col(t.y)), F.sum(weight(t))).alias(str(i))
+                     for i, t in enumerate(targets))).first()
+    starts = [np.zeros(design.k) for _ in targets]
+    for start, mean in zip(starts, means):
+        start[0] = math.log(mean) if mean and mean > 0 else 0.0
+    ascents = [_Ascent(*pair) for pair in zip(starts, _likelihood_pass(df, design, targets, power, starts))]
+    for ascent in ascents:
+        ascent.aim()
+    while at := [i for i, a in enumerate(ascents) if a.active]:
+        tried = _likelihood_pass(df, design, [targets[i] for i in at], power,
+                                 [ascents[i].beta + ascents[i].size * ascents[i].step for i in at])
+        for i, new in zip(at, tried):
+            ascents[i].take(new, max_iter, tol)
+    final = _likelihood_pass(df, design, targets, power, [a.beta for a in ascents], expected=True)
+    return [GlmFit(design, power, a.beta, inverse(end["information"]), int(end["n"]), float(end["deviance"]),
+                   float(end["pearson"]), a.steps, a.converged) for a, end in zip(ascents, final)]
+
+
+def fit_tweedie_glm(df: DataFrame, design: Design, y: str, power: float = 1.85, max_iter: int = 100,
+                    tol: float = 1e-16, weight: str | None = None) -> GlmFit:
+    """One Tweedie GLM, unweighted unless ``weight`` is named; see :func:`fit_tweedie_glms`."""
+    return fit_tweedie_glms(df, design, [Target(y, weight)], power, max_iter, tol)[0]
+
+
+def with_predictions(df: DataFrame, design: Design, log_link: dict[str, np.ndarray],
+                     linear: dict[str, np.ndarray] | None = None) -> DataFrame:
+    """Adds a column per named set of coefficients: exp(x'b), and x'b for those in ``linear``.
+
+    The design matrix of a batch serves all models. Rows with a missing factor or an unknown level get nulls.
+    """
+    linear = linear or {}
+    names = [*log_link, *linear]
+    betas = np.column_stack([*log_link.values(), *linear.values()])
+    schema = StructType([*df.schema.fields, *(StructField(name, DoubleType()) for name in names)])
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            found = design.matrix(pdf) @ betas
+            found[:, :len(log_link)] = np.exp(found[:, :len(log_link)])
+            found[~design.known(pdf)] = np.nan
+            yield pd.concat([pdf, pd.DataFrame(found, columns=names, index=pdf.index)], axis=1)
+
+    return df.mapInPandas(score, schema)

@@ -206,9 +206,12 @@ def lorenz_curve(df: DataFrame, loss: str, baseline: str, premium: str, key: str
 
 
 def gini_index(df: DataFrame, loss: str, baseline: str, premium: str, key: str,
-               group_by: list[str] | None = None) -> DataFrame:
+               group_by: list[str] | None = None, weight: str | None = None) -> DataFrame:
     """Ordered Gini index ``1 - sum (L_i + L_(i-1)) (P_i - P_(i-1))`` from the origin.
 
+    With ``weight``, such as the exposure, each row's loss and baseline count that many times; the order
+    of the rows stays the same.
+
     With Y the running loss, the trapezoid sum equals
     ``sum (2 Y_i - y_i) b_i / (sum y * sum b)``, so no lag is needed. The
     result is NULL when the total loss or total baseline is 0.
@@ -216,12 +219,15 @@ def gini_index(df: DataFrame, loss: str, baseline: str, premium: str, key: str,
     group_by = list(group_by or [])
     rows = (df.select(*group_by, F.col(key).alias("_key"), F.col(loss).cast("double").alias("y"),
                       F.col(baseline).cast("double").alias("b"),
-                      F.col(premium).cast("double").alias("p"))
+                      F.col(premium).cast("double").alias("p"),
+                      *([F.coalesce(F.col(weight).cast("double"), F.lit(0.0)).alias("_w")] if weight else []))
             .dropna(subset=["y", "b", "p"]))
     rows = rows.withColumns({
         "_zero_b": (F.col("b") == 0).cast("int"),
         "_r": F.coalesce(F.try_divide(F.col("p"), F.col("b")), F.lit(0.0)),
     })
+    if weight:
+        rows = rows.withColumns({"y": F.col("y") * F.col("_w"), "b": F.col("b") * F.col("_w")})
     cum = running_sums(rows, ["_zero_b", "_r", "_key"], {"y": F.col("y")}, group_by)
     per_group = cum.groupBy(*group_by).agg(
         F.count(F.lit(1)).alias("policies"),
