@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tarifflow.operators.boost import BoostParams, boost, fit_encoding, training_frame
+from tarifflow.operators.boost import BoostParams, Member, boost, fit_encoding, grow, training_frame
 from tarifflow.plans import boosting, exploration, linear_models, splitting
 from tarifflow.plans.portfolio import modelling
 from tarifflow.plans.workspace import materialized
@@ -57,6 +57,29 @@ def test_more_rounds_fit_better_and_seeds_repeat(book):
     assert again[0] == again[1]
 
 
+def test_numbers_are_cut_at_every_value(spark):
+    """One of 500 values differs from the rest, between any quantiles that a few bins would use."""
+    rows = [(i, "A", float(v), 100.0 if v >= 333 else 1.0, 1.0) for i, v in enumerate(list(range(500)) * 3)]
+    model = grown(spark.createDataFrame(rows, "k long, area string, age double, y double, w double"), 1)
+    split = model.trees[0][0]
+    assert (split.feature, split.cut) == (1, 332.0)
+
+
+def test_models_grown_together_equal_single_ones(book):
+    encoding = fit_encoding(book, ["area"], ["age"])
+    frame = training_frame(book.selectExpr("*", "int(k % 3) AS fold"), encoding, "k", "y", "w", fold="fold")
+    trials = [BoostParams(power=1.5, eta=0.4, max_depth=2), BoostParams(power=1.7, eta=0.02, max_depth=1, subsample=0.6),
+              BoostParams(power=1.3, eta=0.3, max_depth=3, colsample_bytree=0.5), BoostParams(eta=0.01)]
+    members = [Member(p, fold, t) for t, p in enumerate(trials) for fold in range(3)]
+    together = grow(frame, encoding, members, 6, 3.0, eval_power=1.5, halve_after=(2, 4))
+    lives = [len(m.losses) for m in together[::3]]
+    assert sorted(lives) == [2, 2, 4, 6]
+    for t in {lives.index(6), lives.index(4)}:
+        alone = boost(frame, encoding, trials[t], lives[t], 3.0, folds=3, eval_power=1.5)
+        assert [b.trees for b in alone.boosters] == [m.booster.trees for m in together[3 * t:3 * t + 3]]
+        assert np.allclose(alone.history, np.transpose([[held for held, _ in m.losses] for m in together[3 * t:3 * t + 3]]))
+
+
 def test_glm_solves_its_equations_on_the_nine_factors(spark, sf0001):
     model = linear_models.glm_model(spark, sf0001)
     rows = linear_models.model_rows(modelling(spark, sf0001)).toPandas()
