@@ -11,10 +11,6 @@ import math
 import numpy as np
 
 
-def normal_cdf(x: float) -> float:
-    return 0.5 * math.erfc(-x / math.sqrt(2.0))
-
-
 def normal_two_sided_p(z: float) -> float:
     if math.isnan(z):
         return float("nan")

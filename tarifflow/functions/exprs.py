@@ -10,7 +10,7 @@ NA_LEVEL = "NA"
 
 # A decimal number as typed: optional sign, digits, optional point with digits,
 # with only spaces around it.
-DECIMAL_TEXT = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
+DECIMAL_TEXT = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 
 
 def ratio_or_zero(num: Column, den: Column) -> Column:
@@ -23,10 +23,6 @@ def ratio_or_null(num: Column, den: Column) -> Column:
     return F.try_divide(num, den)
 
 
-def nan_to_null(c: Column) -> Column:
-    return F.nanvl(c, F.lit(None).cast("double"))
-
-
 def text_to_number(text: Column) -> Column:
     """The value of a decimal-number text, else 0 (NULL, junk, NaN and infinities)."""
     trimmed = F.trim(text)
@@ -48,8 +44,3 @@ def seeded_hash(seed: int, *cols: Column | str) -> Column:
     """
     return F.xxhash64(F.lit(int(seed)), *cols)
 
-
-def unit_uniform(seed: int, *cols: Column | str) -> Column:
-    """A number in [0, 1) drawn from ``seeded_hash``."""
-    h = F.abs(seeded_hash(seed, *cols) % F.lit(1 << 52))
-    return h.cast("double") / F.lit(float(1 << 52))

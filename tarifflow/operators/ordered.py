@@ -1,38 +1,28 @@
 """Order-dependent operators built on a distributed running sum.
 
 Spark plans a window without ``partitionBy`` as a single task. ``running_sums``
-instead cuts the rows into buckets of the full sort key (group columns, then
-order columns, which must end in a unique key). Bucket bounds come from a
-small seeded sample, so a tied score or a hot group is split across buckets
-just like any other range. Each bucket runs its own window; the totals of
-earlier buckets of the same group are added as offsets from a table with one
-row per (bucket, group). The bounds only balance the work: the sums are exact
-whatever the sample drew.
+instead lets Spark range-partition the rows by the full sort key (group columns,
+then order columns, which must end in a unique key), so a tied score or a hot
+group is split like any other range. The partitions are written with their
+numbers. Each then runs its own window, and the totals of earlier partitions of
+the same group are added as offsets. The ranges only balance the work: the sums
+are exact wherever they lie.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarifflow.runtime import small_side
+from tarifflow.runtime import output_path, small_side, write_table
 
 ROWS_PER_BUCKET = 1_000_000
-SAMPLES_PER_BUCKET = 20
 MIN_ROWS_PER_BUCKET = 5_000
 
 
-def _bucket_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    # Bucket i holds keys in (bounds[i-1], bounds[i]]; a balanced search tree of CASEs.
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key <= bounds[mid], _bucket_of(key, bounds, lo, mid)).otherwise(
-        _bucket_of(key, bounds, mid + 1, hi))
-
-
 def bucket_count(spark, rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """Buckets for ``rows``: about ``rows_per_bucket`` each, but enough to keep every core busy.
 
@@ -43,43 +33,27 @@ def bucket_count(spark, rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> in
     return max(1, by_size, by_cores)
 
 
-def _bucket_column(df: DataFrame, key_cols: list[str], rows: int, rows_per_bucket: int,
-                   seed: int) -> Column:
-    buckets = bucket_count(df.sparkSession, rows, rows_per_bucket)
-    if buckets == 1:
-        return F.lit(0)
-    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / max(rows, 1))
-    sample = [tuple(r) for r in df.select(*key_cols).sample(False, fraction, seed).collect()]
-    sample.sort()
-    picks = sorted({sample[(i * len(sample)) // buckets] for i in range(1, buckets)})
-    if not picks:
-        return F.lit(0)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    key = F.struct(*[F.col(c) for c in key_cols])
-    bounds = [F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(key_cols, p)])
-              for p in picks]
-    return _bucket_of(key, bounds, 0, len(bounds))
-
-
 def running_sums(df: DataFrame, order_by: list[str], values: dict[str, Column | str],
                  group_by: list[str] | None = None, with_totals: bool = False,
-                 rows: int | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
-                 seed: int = 17) -> DataFrame:
+                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``cum_<name>``: the running sum of each value within ``group_by`` along ``order_by``.
 
     The running sum includes the row itself. ``order_by`` must be a total
     order within each group (end it with a unique key), and neither grouping
     nor ordering columns may be NULL or NaN. ``with_totals`` also adds
-    ``total_<name>``, the group total, on every row.
+    ``total_<name>``, the group total, on every row. ``df`` is read once; its rows
+    are written to the shared work folder in order.
     """
     group_by = list(group_by or [])
     vals = {name: (F.col(v) if isinstance(v, str) else v) for name, v in values.items()}
-    base = df.withColumns({f"_v_{n}": c for n, c in vals.items()})
-    if rows is None:
-        rows = base.count()
-    key_cols = group_by + list(order_by)
-    bucketed = base.withColumn("_bucket", _bucket_column(base, key_cols, rows,
-                                                         rows_per_bucket, seed))
+    base = df.withColumns({f"_v_{n}": c for n, c in vals.items()}).persist(StorageLevel.MEMORY_AND_DISK)
+    path = output_path(df.sparkSession, "ordered")
+    try:
+        buckets = bucket_count(df.sparkSession, base.count(), rows_per_bucket)
+        write_table(base.repartitionByRange(buckets, *group_by, *order_by).withColumn("_bucket", F.spark_partition_id()), path)
+    finally:
+        base.unpersist()
+    bucketed = df.sparkSession.read.parquet(path)
     part = ["_bucket"] + group_by
     frame = (Window.partitionBy(*part).orderBy(*order_by)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -94,7 +68,8 @@ def running_sums(df: DataFrame, order_by: list[str], values: dict[str, Column |
         whole = Window.partitionBy(*group_by)
         offset_cols.update({f"_gt_{n}": F.sum(f"_bt_{n}").over(whole) for n in vals})
     offsets = totals.withColumns(offset_cols).drop(*[f"_bt_{n}" for n in vals])
-    offsets = small_side(offsets)
+    # Without groups there is one row per bucket.
+    offsets = small_side(offsets) if group_by else F.broadcast(offsets)
 
     cond = [local[c].eqNullSafe(offsets[c]) for c in part]
     joined = local.join(offsets, cond, "inner")
@@ -106,11 +81,10 @@ def running_sums(df: DataFrame, order_by: list[str], values: dict[str, Column |
 
 
 def row_positions(df: DataFrame, order_by: list[str], group_by: list[str] | None = None,
-                  name: str = "position", with_count: bool = False,
-                  rows: int | None = None) -> DataFrame:
+                  name: str = "position", with_count: bool = False) -> DataFrame:
     """Number rows from 1 along ``order_by`` within ``group_by`` (a distributed row_number)."""
     out = running_sums(df, order_by, {"_one": F.lit(1).cast("long")}, group_by,
-                       with_totals=with_count, rows=rows)
+                       with_totals=with_count)
     out = out.withColumnRenamed("cum__one", name)
     if with_count:
         out = out.withColumnRenamed("total__one", f"{name}_count")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarifflow.operators.quantiles import value_counts, quantiles_from_counts
+from tarifflow.operators.quantiles import order_statistics
 
 
 def key_profile(df: DataFrame, table_name: str, column: str) -> DataFrame:
@@ -43,8 +44,8 @@ def schema_profile(df: DataFrame, table_name: str) -> DataFrame:
 def numeric_summary_table(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, std, min, exact p25/p50/p75 and max of each column; NULLs skipped.
 
-    Moments and extremes come from one aggregation. Quartiles come from the
-    distributed exact quantiles, so no column is gathered into one buffer.
+    Moments and extremes come from one aggregation. The values around each quartile come from a few
+    counting passes over all columns together, so no column is sorted or gathered into one buffer.
     """
     spark = df.sparkSession
     aggs = []
@@ -55,11 +56,14 @@ def numeric_summary_table(df: DataFrame, columns: list[str]) -> DataFrame:
                  F.stddev_samp(v).alias(f"std{i}"), F.min(v).alias(f"min{i}"),
                  F.max(v).alias(f"max{i}")]
     moments = df.agg(*aggs).first()
-    counts = value_counts(df, columns)
-    qs = quantiles_from_counts(counts, {c: [0.25, 0.5, 0.75] for c in columns})
+    places = {c: [p * (moments[f"n{i}"] - 1) for p in (0.25, 0.5, 0.75)] if moments[f"n{i}"] else []
+              for i, c in enumerate(columns)}
+    values = order_statistics(df, {c: sorted({r for place in at for r in (math.floor(place), math.ceil(place))})
+                                   for c, at in places.items()})
     rows = []
     for i, c in enumerate(columns):
-        q = qs.get(c, [None, None, None])
+        q = [values[c][math.floor(at)] + (at - math.floor(at)) * (values[c][math.ceil(at)] - values[c][math.floor(at)])
+             for at in places[c]] or [None, None, None]
         rows.append((c, int(moments[f"n{i}"]), moments[f"mean{i}"], moments[f"std{i}"],
                      moments[f"min{i}"], q[0], q[1], q[2], moments[f"max{i}"]))
     return spark.createDataFrame(rows, "column_name string, count bigint, mean double, std double, "

@@ -9,8 +9,11 @@ linearly between order statistics at position ``p (n - 1)``.
 
 from __future__ import annotations
 
-import math
+import struct
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,11 +63,6 @@ def quantiles_from_counts(counts: DataFrame, probs: dict[str, list[float]]) -> d
     return result
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list[float | None]]:
-    """Exact quantiles of each column at ``probs``; NULL where a column has no value."""
-    return quantiles_from_counts(value_counts(df, columns), {c: probs for c in columns})
-
-
 def distinct_counts(counts: DataFrame) -> dict[str, int]:
     rows = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("d")).collect()
     return {r["column_name"]: r["d"] for r in rows}
@@ -161,9 +159,57 @@ def bins_table(df: DataFrame, edges: dict[str, list[float] | None], exposure: st
         "factor", "bin", "lo", "hi", "policies", "exposure")
 
 
-def bin_count(edges: list[float]) -> int:
-    return max(0, len(edges) - 1)
 
+# Binary digits of a value that each pass settles, from the highest.
+PASSES = (16, 12, 12, 12, 12)
+
+
+def _sortable(values: np.ndarray) -> np.ndarray:
+    """Doubles as unsigned integers in the same order."""
+    bits = (values + 0.0).view(np.uint64)
+    return np.where(bits >> np.uint64(63) == 1, ~bits, bits | np.uint64(1 << 63))
 
-def ceil_int(x: float) -> int:
-    return int(math.ceil(x - 1e-12))
+
+def order_statistics(df: DataFrame, ranks: dict[str, list[int]]) -> dict[str, dict[int, float]]:
+    """The values at some ranks (from 0) of each column's sorted values, nulls and NaN left out.
+
+    Every pass counts the next binary digits of the values that still share a wanted value's leading ones,
+    for all columns in one scan. Only counts are shuffled, never rows or values, and five passes settle all
+    64 digits.
+    """
+    columns = [c for c, wanted in ranks.items() if wanted]
+    source = df.select(*(F.col(c).cast("double").alias(c) for c in columns))
+    # Per column and rank: the leading digits found so far, and the rank among the values that share them.
+    found = {c: {r: (0, r) for r in ranks[c]} for c in columns}
+    settled = 0
+    for digits in PASSES:
+        prefixes = {c: np.array(sorted({lead for lead, _ in found[c].values()}), np.uint64) for c in columns}
+        shift, width = 64 - settled - digits, 1 << digits
+
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            totals = [np.zeros(len(prefixes[c]) * width, np.int64) for c in columns]
+            for pdf in batches:
+                for total, c in zip(totals, columns):
+                    values = pdf[c].to_numpy(dtype=float)
+                    key = _sortable(values[~np.isnan(values)]) >> np.uint64(shift)
+                    lead = key >> np.uint64(digits)
+                    at = np.minimum(np.searchsorted(prefixes[c], lead), len(prefixes[c]) - 1)
+                    same = prefixes[c][at] == lead
+                    total += np.bincount(at[same] * width + (key[same] & np.uint64(width - 1)).astype(np.int64), minlength=len(total))
+            for i, total in enumerate(totals):
+                used = np.flatnonzero(total)
+                yield pd.DataFrame({"column": i, "cell": used, "n": total[used]})
+
+        counted = source.mapInPandas(count, "column int, cell long, n long").groupBy("column", "cell").agg(
+            F.sum("n").alias("n")).toPandas().sort_values(["column", "cell"])
+        for i, c in enumerate(columns):
+            own = counted[counted["column"] == i]
+            cells, ends = own["cell"].to_numpy(), np.cumsum(own["n"].to_numpy())
+            for r, (lead, rank) in found[c].items():
+                low = np.searchsorted(cells, int(np.searchsorted(prefixes[c], np.uint64(lead))) * width)
+                before = int(ends[low - 1]) if low else 0
+                at = int(np.searchsorted(ends, before + rank, side="right"))
+                found[c][r] = (lead << digits) + int(cells[at]) % width, before + rank - (int(ends[at - 1]) if at else 0)
+        settled += digits
+    decode = lambda key: struct.unpack("<d", struct.pack("<Q", key ^ (1 << 63) if key >> 63 else ~key & (2 ** 64 - 1)))[0]
+    return {c: {r: decode(key) for r, (key, _) in found[c].items()} for c in columns}

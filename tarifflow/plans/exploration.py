@@ -30,6 +30,7 @@ from tarifflow.sources.tables import (
     read_policies,
     read_premiums,
     read_quotes,
+    read_table,
 )
 
 
@@ -137,8 +138,8 @@ def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, row count and non-null count of every column of the raw policy and claim tables."""
-    return schema_profile(read_policies(spark, data_dir), "policies").unionByName(
-        schema_profile(read_claims(spark, data_dir), "claims"))
+    return schema_profile(read_table(spark, data_dir, "policies"), "policies").unionByName(
+        schema_profile(read_table(spark, data_dir, "claims"), "claims"))
 
 
 def policy_data_checks(spark: SparkSession, data_dir: str) -> DataFrame:
