@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarifflow.llm.exact_dedup import DigestIndex
+from tarifflow.llm.exact_dedup import DigestIndex, text_digest
 from tarifflow.llm.language import fit_language_model, identify_languages
 from tarifflow.llm.near_dedup import near_duplicates
 from tarifflow.llm.packing import pack_documents
@@ -21,19 +21,28 @@ from tarifflow.sources import read_table
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that have no letters or read like none of the labelled languages."""
-    judged = identify_languages(docs, fit_language_model(docs), keep=docs.columns)
-    return judged.where("NOT rejected").select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("_row"))  # columns of any name travel inside
+    return identify_languages(rows, fit_language_model(docs), keep=["_row"]).where("NOT rejected").select("_row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each text; runs of white space count as one blank."""
+    """Keeps one row of each text; runs of white space count as one blank.
+
+    Rows are told apart by id and text, so another text under the id of a dropped row stays.
+    """
     found = DigestIndex(spark, output_path(spark, "digest-index")).add(docs)
-    return docs.join(found.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    key = ["doc_id", "_digest"]
+    dropped = found.where("NOT kept").select("doc_id", F.col("digest").alias("_digest"))
+    return docs.withColumn("_digest", text_digest()).join(dropped, key, "left_anti").dropDuplicates(key).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate class."""
-    dropped = near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
+    """Keeps the document with the smallest id of each near-duplicate class.
+
+    Different texts under one id all stay, since a class can't say which of them it means.
+    """
+    shared = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    dropped = near_duplicates(docs).where("doc_id <> class_id").select("doc_id").join(shared, "doc_id", "left_anti")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

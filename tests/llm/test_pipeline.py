@@ -29,3 +29,21 @@ def test_odd_rows_and_empty_table(spark, sf001, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {1, 6}
     spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/none/documents.parquet")
     assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_no_text_is_lost_to_a_shared_id(spark, tmp_path):
+    """Made-up rows with repeated ids; extra columns are named like what the language stage adds."""
+    rows = [(0, "b b", 1), (1, "a a", 1), (1, "b  b", 1), (1, "a a", 1), (2, "c c", 1), (2, "c c", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score int")
+    kept = corpus_pipeline.without_copies(spark, docs, str(tmp_path))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(0, "b b"), (1, "a a"), (2, "c c")]
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(0, text, 1), (1, text + " more", 1), (2, text + " less", 1), (2, "quite another text", 1)], docs.schema)
+    kept = corpus_pipeline.without_near_copies(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 2]
+
+
+def test_extra_columns_may_have_any_name(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").selectExpr("*", "1 AS score", "'x' AS lang_pred", "true AS rejected")
+    kept = corpus_pipeline.known_languages(spark, docs, sf0001)
+    assert kept.columns == docs.columns and 0 < kept.count() <= docs.count() and kept.where("score <> 1").count() == 0
