@@ -15,6 +15,7 @@ from tarifflow.sources import read_table
 # Vectors in one block, and the number of equal segments at each resolution, coarse to fine.
 BLOCK = 1024
 RESOLUTIONS = (1, 4, 16)
+NOTHING = np.iinfo(np.int64).min
 MATCHES = "query_id long, vec_id long, score long"
 
 
@@ -29,42 +30,73 @@ def quantized(vector: str = "embedding", scale: int = 256) -> Column:
 def segment_sketch(vectors: np.ndarray, segments: int) -> np.ndarray:
     """Means and deviations of each vector's segments, scaled so that the inner product of two sketches
     is at least that of the vectors."""
-    parts = np.array_split(vectors, min(segments, vectors.shape[1]), axis=1)
-    root = np.sqrt([p.shape[1] for p in parts])
-    return np.hstack([np.stack([p.mean(axis=1) for p in parts], 1) * root,
-                      np.stack([p.std(axis=1) for p in parts], 1) * root])
+    width = vectors.shape[1]
+    starts = np.unique(np.arange(segments) * width // segments)
+    sizes = np.diff(np.append(starts, width))
+    means = np.add.reduceat(vectors, starts, axis=1) / sizes
+    spread = np.add.reduceat((vectors - np.repeat(means, sizes, axis=1)) ** 2, starts, axis=1)
+    return np.hstack([means * np.sqrt(sizes), np.sqrt(spread)])
 
 
-def block_top_k(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-                k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best vectors of one block for each query: query ids, vector ids and scores.
+class NearestSoFar:
+    """The k best matches of a block of queries, kept while blocks of vectors pass by.
 
-    The vectors with the highest coarse bounds give each query a score to beat. Vectors whose bound
-    is lower are dropped, resolution by resolution, and the survivors are scored exactly.
+    A vector has to beat a query's k-th best match so far. Upper bounds from segment means and deviations,
+    coarse to fine, drop the queries and vectors of a block that no pair needs any more. What survives is
+    scored exactly. Bounds and scores are matrix products.
     """
-    q, v = queries.astype(float), vectors.astype(float)
-    slack = 1e-9 * (1 + np.linalg.norm(q, axis=1).max() * np.linalg.norm(v, axis=1).max())
-    row, col, beat = None, None, None
-    for segments in RESOLUTIONS:
-        a, b = segment_sketch(q, segments), segment_sketch(v, segments)
-        if row is None:
-            bounds = a @ b.T
-            bounds[query_ids[:, None] == ids[None, :]] = -np.inf
-            first = min(2 * k, len(ids))
-            lead = np.argpartition(-bounds, first - 1, axis=1)[:, :first]
-            exact = np.einsum("qd,qfd->qf", q, v[lead])
-            exact[np.isneginf(np.take_along_axis(bounds, lead, axis=1))] = -np.inf
-            beat = np.sort(exact, axis=1)[:, -k] if first >= k else np.full(len(q), -np.inf)
-            row, col = np.nonzero((bounds >= beat[:, None] - slack) & (bounds > -np.inf))
-        else:
-            keep = np.einsum("nd,nd->n", a[row], b[col]) >= beat[row] - slack
-            row, col = row[keep], col[keep]
-    score = np.concatenate([np.einsum("nd,nd->n", queries[row[i:i + 65536]], vectors[col[i:i + 65536]])
-                            for i in range(0, len(row), 65536)] or [np.zeros(0, np.int64)])
-    order = np.lexsort((ids[col], -score, row))
-    row, col, score = row[order], col[order], score[order]
-    top = np.arange(len(row)) - np.searchsorted(row, row) < k
-    return query_ids[row[top]], ids[col[top]], score[top]
+
+    def __init__(self, queries: np.ndarray, query_ids: np.ndarray, k: int):
+        self.queries, self.query_ids, self.k = queries, query_ids, k
+        self.sketches = [segment_sketch(queries.astype(float), n) for n in RESOLUTIONS]
+        self.norm = np.linalg.norm(queries.astype(float), axis=1).max()
+        self.row = self.ids = self.score = np.zeros(0, np.int64)
+        # Score and id of each query's k-th best match; anything beats the start values.
+        self.beat, self.last = np.full(len(queries), NOTHING), np.full(len(queries), NOTHING)
+
+    def survivors(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the queries and vectors that may still form a match."""
+        rows, cols = np.arange(len(self.queries)), np.arange(len(vectors))
+        if (self.beat == NOTHING).any():
+            return rows, cols
+        values = vectors.astype(float)
+        slack = 1e-9 * (1 + self.norm * np.linalg.norm(values, axis=1).max())
+        for segments, sketch in zip(RESOLUTIONS, self.sketches):
+            bounds = sketch[rows] @ segment_sketch(values[cols], segments).T
+            alive = bounds >= self.beat[rows, None] - slack
+            rows, cols = rows[alive.any(axis=1)], cols[alive.any(axis=0)]
+            if not len(rows):
+                break
+        return rows, cols
+
+    def add(self, vectors: np.ndarray, ids: np.ndarray) -> None:
+        """Takes a block of vectors."""
+        rows, cols = self.survivors(vectors)
+        if not len(rows):
+            return
+        q, v, ids = self.queries[rows], vectors[cols], ids[cols]
+        # Sums below 2 ** 53 are exact in floating point, whose products are much faster.
+        exact = self.norm * np.linalg.norm(v.astype(float), axis=1).max() < 2 ** 52
+        scores = (q.astype(float) @ v.astype(float).T).astype(np.int64) if exact else q @ v.T
+        scores[self.query_ids[rows, None] == ids] = NOTHING
+        beat = self.beat[rows, None]
+        better = (scores > beat) | (scores == beat) & (ids < self.last[rows, None])
+        if len(ids) > self.k and better.sum() > 2 * self.k * len(rows):
+            better &= scores >= np.partition(scores, -self.k, axis=1)[:, -self.k, None]
+        row, col = np.nonzero(better)
+        self._keep(np.append(self.row, rows[row]), np.append(self.ids, ids[col]), np.append(self.score, scores[row, col]))
+
+    def _keep(self, row: np.ndarray, ids: np.ndarray, score: np.ndarray) -> None:
+        order = np.lexsort((ids, -score, row))
+        row, ids, score = row[order], ids[order], score[order]
+        rank = np.arange(len(row)) - np.searchsorted(row, row)
+        self.row, self.ids, self.score = (x[rank < self.k] for x in (row, ids, score))
+        full = rank == self.k - 1
+        self.beat[row[full]], self.last[row[full]] = score[full], ids[full]
+
+    def matches(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (self.query_ids[self.row], self.ids, self.score)],
+                                          names=["query_id", "vec_id", "score"])
 
 
 def _blocks(vectors: DataFrame) -> DataFrame:
@@ -91,10 +123,10 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
 
     Both tables have ``vec_id`` and ``components`` (array of long). A query's own id is no match. Rows
     with a null id or vector take no part, vectors only meet queries of the same dimension, and a query
-    with fewer than k candidates gets them all. Repeated rows are candidates of their own.
+    with fewer than k candidates gets them all. Repeated rows are candidates of their own, but one query.
 
-    Vectors travel in blocks. Every block of queries meets every block of vectors in some task, which
-    passes on k matches per query.
+    Vectors travel in blocks, dealt out to shards. Every block of queries visits every shard, which passes
+    on k matches per query.
     """
     spark = vectors.sparkSession
     usable = "vec_id IS NOT NULL AND components IS NOT NULL"
@@ -104,19 +136,29 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     stored = spark.read.parquet(path)
     shards = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     stored = stored.withColumn("shard", F.pmod(F.xxhash64("ids"), F.lit(shards)).cast("int"))
-    asked = _blocks(queries.where(usable).select(*columns)).select(
-        "size", F.col("ids").alias("query_ids"), F.col("components").alias("query_components"),
+    asked = _blocks(queries.where(usable).select(*columns).distinct()).select(
+        "size", F.monotonically_increasing_id().alias("visitor"), F.col("ids").alias("query_ids"),
+        F.col("components").alias("query_components"),
         F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, nearest = None, None
         for batch in batches:
-            for size, query_ids, q, ids, v in zip(*(c.to_pylist() for c in batch.columns)):
-                found = block_top_k(np.frombuffer(q, np.int64).reshape(-1, size), np.frombuffer(query_ids, np.int64),
-                                    np.frombuffer(v, np.int64).reshape(-1, size), np.frombuffer(ids, np.int64), k)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query_id", "vec_id", "score"])
+            for shard, visitor, size, query_ids, q, ids, v in zip(*batch.columns):
+                visit = shard.as_py(), visitor.as_py()
+                width = size.as_py()
+                if visit != current:
+                    if nearest:
+                        yield nearest.matches()
+                    current, nearest = visit, NearestSoFar(np.frombuffer(q.as_buffer(), np.int64).reshape(-1, width),
+                                                           np.frombuffer(query_ids.as_buffer(), np.int64), k)
+                nearest.add(np.frombuffer(v.as_buffer(), np.int64).reshape(-1, width), np.frombuffer(ids.as_buffer(), np.int64))
+        if nearest:
+            yield nearest.matches()
 
     matches = (asked.join(stored, ["shard", "size"])
-               .select("size", "query_ids", "query_components", "ids", "components").mapInArrow(match, MATCHES))
+               .select("shard", "visitor", "size", "query_ids", "query_components", "ids", "components")
+               .mapInArrow(match, MATCHES))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (matches.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tarifflow.llm.topk import block_top_k, nearest_embeddings, quantized, segment_sketch, top_k
+from tarifflow.llm.topk import NearestSoFar, nearest_embeddings, quantized, segment_sketch, top_k
 
 
 def brute(queries, vectors, k):
@@ -22,10 +22,22 @@ def test_bounds_hold_and_blocks_are_exact():
     for segments in (1, 4, 16):
         a = segment_sketch(v.astype(float), segments)
         assert (a @ a.T >= v @ v.T - 1e-6).all()
-    ids = np.arange(200)
-    got = zip(*block_top_k(v[:9], ids[:9], v, ids, 5))
-    assert sorted((int(q), int(i), int(s)) for q, i, s in got) == sorted(
-        (q, i, s) for q, _, i, s in brute(list(enumerate(v[:9])), list(enumerate(v)), 5))
+    expected = sorted((q, i, s) for q, _, i, s in brute(list(enumerate(v[:9])), list(enumerate(v)), 5))
+    for scale in (1, 10 ** 6):  # the larger sums are beyond the whole numbers of floating point
+        for order in (np.arange(200), rng.permutation(200)):
+            nearest = NearestSoFar(v[:9] * scale, np.arange(9), 5)
+            for ids in np.array_split(order, 7):
+                nearest.add(v[ids] * scale, ids)
+            got = zip(*(c.to_pylist() for c in nearest.matches().columns))
+            assert sorted((q, i, s // scale ** 2) for q, i, s in got) == expected
+
+
+def test_bounds_drop_what_cannot_match():
+    rng = np.random.default_rng(2)
+    near, far = rng.integers(200, 300, (50, 64)), rng.integers(-300, -200, (50, 64))
+    nearest = NearestSoFar(near[:3], np.arange(3), 5)
+    nearest.add(near, np.arange(50))
+    assert [len(x) for x in nearest.survivors(far)] == [0, 0]
 
 
 def test_whole_table(spark, sf001):
@@ -41,5 +53,8 @@ def test_odd_rows(spark):
     table = spark.createDataFrame([(*r, 1) for r in rows], "vec_id long, embedding array<double>, score int")
     vectors = table.select("vec_id", quantized(scale=1).alias("components"))
     got = top_k(vectors.where("vec_id = 0"), vectors, k=5)
-    assert sorted(map(tuple, got.collect())) == [(0, 1, 1, 5), (0, 2, 8, -1), (0, 3, 8, -1)]
+    expected = [(0, 1, 1, 5), (0, 2, 8, -1), (0, 3, 8, -1)]
+    assert sorted(map(tuple, got.collect())) == expected
+    twice = vectors.where("vec_id = 0").union(vectors.where("vec_id = 0"))
+    assert sorted(map(tuple, top_k(twice, vectors, k=5).collect())) == expected
     assert top_k(vectors.where("vec_id > 99"), vectors).count() == top_k(vectors, vectors.where("vec_id > 99")).count() == 0
