@@ -6,24 +6,46 @@ import heapq
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tarifflow.llm.tokens import PRINTABLE_BYTES, PieceEncoder, read_vocabulary
+from tarifflow.llm.tokens import PRINTABLE_BYTES, WORDS, read_vocabulary, token_bytes
 from tarifflow.sources import read_table
 
 # Parts from which scanning for the lowest rank costs more than keeping the ranks in a heap.
 LONG_WORD = 200
-# Texts that are encoded together, in documents: few enough for their pieces to stay in a processor cache.
+# Texts whose ids are returned together.
 SLICE = 64
 NO_MERGE = 1 << 40
-# A lone word of Latin letters, which every splitter leaves whole.
-LATIN_WORD = re.compile("[ ]?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+# Distinct words in each of a worker's two generations, about 70 MB.
+MAX_WORDS = 500_000
+
+
+class WordIds(dict):
+    """Id bytes of each word, found by ``encode_word`` when it is first asked for.
+
+    When the table is full it becomes the older generation, from which words return as they are used
+    again, so common words are never encoded twice. Long words are not kept.
+    """
+
+    def __init__(self, encode_word: Callable[[str], bytes], most: int = MAX_WORDS):
+        super().__init__()
+        self.encode_word, self.most = encode_word, most
+        self.old: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.old.get(word) or self.encode_word(word)
+        if len(word) <= LONG_WORD:
+            if len(self) >= self.most:
+                self.old = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
 
 
 class BytePairCoder:
@@ -36,28 +58,26 @@ class BytePairCoder:
         self.ranks = {(left, right): rank for rank, (left, right) in enumerate(merges)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = re.compile("|".join(f"({re.escape(t)})" for t in self.special) or "(?!)").split
-        # The file's own splitter, which also writes each word's bytes as characters.
-        self.split_words = Tokenizer.from_str(vocabulary).pre_tokenizer.pre_tokenize_str
+        self.split_words = regex.compile(WORDS).findall
+        self.bytes_of = token_bytes(vocabulary)
         others = [b for b in range(256) if b not in PRINTABLE_BYTES]
-        byte_of = {chr(b): b for b in PRINTABLE_BYTES} | {chr(256 + i): b for i, b in enumerate(others)}
-        self.written = {b: c for c, b in byte_of.items()}
-        self.bytes_of = {i: bytes(byte_of[c] for c in token) for token, i in self.ids.items()}
-        self.bytes_of |= {i: token.encode() for token, i in self.special.items()}
-        self.encoder = PieceEncoder(lambda pieces: [self.encode(piece) for piece in pieces])
+        self.written = dict(zip([*PRINTABLE_BYTES, *others], map(chr, [*PRINTABLE_BYTES, *range(256, 256 + len(others))])))
+        self.words = WordIds(self.encode_word)
+
+    def encode_word(self, word: str) -> bytes:
+        """Ids of one word, whose bytes the vocabulary writes as characters."""
+        written = word.encode().decode("latin-1").translate(self.written)
+        return array("I", map(self.ids.__getitem__, self.merge(written))).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a text, as little-endian unsigned 32-bit integers."""
-        ids = array("I")
-        if LATIN_WORD(text):
-            word = text.encode().decode("latin-1").translate(self.written)
-            return array("I", map(self.ids.__getitem__, self.merge(word))).tobytes()
+        ids: list[bytes] = []
         for part in self.split_special(text):
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(array("I", [self.special[part]]).tobytes())
             elif part:
-                for word, _ in self.split_words(part):
-                    ids.extend(map(self.ids.__getitem__, self.merge(word)))
-        return ids.tobytes()
+                ids.extend(map(self.words.__getitem__, self.split_words(part)))
+        return b"".join(ids)
 
     def decode(self, ids: bytes) -> str:
         """The text that ids stand for; bytes that are no valid text become U+FFFD."""
@@ -128,7 +148,7 @@ def encode_and_decode(docs: DataFrame, vocabulary_path: str | None = None) -> Da
         for batch in batches:
             for low in range(0, batch.num_rows, SLICE):
                 part = batch.slice(low, SLICE)
-                ids = coder.encoder.encode(t or "" for t in part.column(1).to_pylist())
+                ids = [coder.encode(t or "") for t in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(ids, pa.binary()), pa.array(map(coder.decode, ids), pa.string())],
                     schema=schema)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tarifflow.llm.bpe import BytePairCoder, encode_and_decode
+from tarifflow.llm.bpe import BytePairCoder, WordIds, encode_and_decode
 from tarifflow.llm.packing import pack_documents
 from tarifflow.llm.tokens import library_encoder, read_vocabulary
 
@@ -31,18 +31,23 @@ def rows(spark, texts):
 
 def test_both_encoders_equal_the_library(expected):
     assert [library_encoder(read_vocabulary())(text).tolist() for text in expected] == list(expected.values())
-    encoder = BytePairCoder(read_vocabulary()).encoder
-    for _ in range(2):  # the second time from the cache
-        assert [list(array("I", ids)) for ids in encoder.encode(expected)] == list(expected.values())
+    coder = BytePairCoder(read_vocabulary())
+    for _ in range(2):  # the second time from the table of words
+        assert [list(array("I", coder.encode(text))) for text in expected] == list(expected.values())
+    coder.words = WordIds(coder.encode_word, most=3)
+    assert [list(array("I", coder.encode(text))) for text in expected] == list(expected.values())
+    assert len(coder.words) <= 3 and len(coder.words.old) <= 3
 
 
 def test_every_character_is_split_alike():
-    """Both libraries put each character in the same class: letter, digit, mark or white space."""
+    """All splitters put each character in the same class: letter, digit, mark or white space."""
     tokenizer, encode = Tokenizer.from_str(read_vocabulary()), library_encoder(read_vocabulary())
+    coder = BytePairCoder(read_vocabulary())
     characters = map(chr, [*range(0xD800), *range(0xE000, 0x20000), *range(0xE0000, 0xE0200)])
     texts = [f"a{c}b 1{c}2 .{c}. {c} {c}{c}" for c in characters]
     for text, own in zip(texts, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
         assert encode(text).tolist() == own.ids, repr(text)
+        assert list(array("I", coder.encode(text))) == own.ids, repr(text)
 
 
 def test_very_long_white_space():
