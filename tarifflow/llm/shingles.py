@@ -10,7 +10,7 @@ import numpy as np
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 # Texts that are hashed together hold at most this many bytes, unless one text alone has more.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 SLICE_TEXTS = 1024
 
 
@@ -21,7 +21,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(base: int, n: int) -> np.ndarray:
     powers = np.full(n, base, np.uint64)
     powers[0] = 1
@@ -51,7 +51,7 @@ def shingle_hashes(texts: list[bytes], words: int = 5) -> tuple[np.ndarray, np.n
     A shorter text is one run; a text without words has none. Both arrays are in text order.
     """
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-    size = 1 << len(data).bit_length()
+    size = max(1 << len(data).bit_length(), 1 << SLICE_BYTES.bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     letters = mix(np.arange(1, 257, dtype=np.uint64))
     np.cumsum(letters[data] * _powers(BASE, size)[:len(data)], out=sums[1:])
