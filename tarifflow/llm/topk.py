@@ -156,7 +156,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
         if nearest:
             yield nearest.matches()
 
-    matches = (asked.join(stored, ["shard", "size"])
+    # Merged, for Spark plans a broadcast by the size of the queries before they are copied to every shard.
+    matches = (asked.join(stored.hint("merge"), ["shard", "size"])
                .select("shard", "visitor", "size", "query_ids", "query_components", "ids", "components")
                .mapInArrow(match, MATCHES))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

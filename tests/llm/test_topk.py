@@ -58,3 +58,13 @@ def test_odd_rows(spark):
     twice = vectors.where("vec_id = 0").union(vectors.where("vec_id = 0"))
     assert sorted(map(tuple, top_k(twice, vectors, k=5).collect())) == expected
     assert top_k(vectors.where("vec_id > 99"), vectors).count() == top_k(vectors, vectors.where("vec_id > 99")).count() == 0
+
+
+def test_copied_queries_are_not_broadcast(spark):
+    """Queries are few before, but many after they are copied to every shard."""
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.integers(-9, 9, 8).tolist()) for i in range(500)]
+    vectors = spark.createDataFrame(rows, "vec_id long, components array<long>")
+    found = top_k(vectors.where("vec_id % 50 = 0"), vectors)
+    assert len(found.collect()) == 50
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
