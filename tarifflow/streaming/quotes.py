@@ -17,11 +17,14 @@ from tarifflow.plans.features import FEATURE_ORDER, QUOTE_CATEGORICAL, category_
 from tarifflow.runtime import output_path
 from tarifflow.sources.tables import NUMERIC_FACTORS, QUOTE_COLUMNS
 
+# A batch costs a task per part of the state, however little it reads, so it takes many files.
+FILES_PER_BATCH = 1000
+
 
 def quote_stream(spark: SparkSession, data_dir: str, table: str = "quotes") -> DataFrame:
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet").schema
     return (spark.readStream.schema(schema).option("basePath", data_dir)
-            .option("maxFilesPerTrigger", 1)
+            .option("maxFilesPerTrigger", FILES_PER_BATCH)
             .parquet(f"{data_dir.rstrip('/')}/{table}.parquet*").select(*QUOTE_COLUMNS))
 
 
