@@ -22,6 +22,8 @@ from tarifflow.functions.caps import CAPS, cap_amount
 from tarifflow.runtime import output_path
 from tarifflow.sources.tables import CLAIM_COLUMNS
 
+# A batch costs a pass through the state and the table, so it takes many files.
+FILES_PER_BATCH = 1000
 TOTAL_COLUMNS = (["IDpol", "claim_rows", "ClaimAmount"] + [c.loss_column for c in CAPS]
                  + ["last_loaded_at"])
 
@@ -30,7 +32,7 @@ def claim_stream(spark: SparkSession, data_dir: str, table: str = "claims") -> D
     """The claim files of ``data_dir`` read as a stream, in file arrival order."""
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet").schema
     return (spark.readStream.schema(schema).option("basePath", data_dir)
-            .option("maxFilesPerTrigger", 1)
+            .option("maxFilesPerTrigger", FILES_PER_BATCH)
             .parquet(f"{data_dir.rstrip('/')}/{table}.parquet*").select(*CLAIM_COLUMNS))
 
 
