@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tarifflow.operators.boost import BoostParams, Member, boost, fit_encoding, grow, training_frame
+from tarifflow.operators.boost import BoostParams, Member, _sums, boost, fit_encoding, grow, training_frame
 from tarifflow.plans import boosting, exploration, linear_models, splitting
 from tarifflow.plans.portfolio import modelling
 from tarifflow.plans.workspace import materialized
@@ -65,6 +65,19 @@ def test_numbers_are_cut_at_every_value(spark):
     assert (split.feature, split.cut) == (1, 332.0)
 
 
+def test_sums_by_node_and_value():
+    """The second feature has far more values than there are rows, the first has few."""
+    rng = np.random.default_rng(5)
+    codes = np.stack([rng.integers(0, 3, 300), rng.integers(0, 9000, 300) // 50 * 50]).astype(np.int32)
+    g, h = rng.normal(size=300), rng.random(300)
+    groups = [np.arange(0, 90), np.arange(0), np.arange(100, 300)]
+    for rows, (code, own_g, own_h) in zip(groups, _sums(codes, groups, [0, 1], np.array([0, 3, 9003]), g, h)):
+        at = np.concatenate([codes[0][rows], codes[1][rows] + 3])
+        assert code.tolist() == np.unique(at).tolist()
+        for sums, values in ((own_g, g), (own_h, h)):
+            assert np.allclose(sums, [np.tile(values[rows], 2)[at == c].sum() for c in code])
+
+
 def test_models_grown_together_equal_single_ones(book):
     encoding = fit_encoding(book, ["area"], ["age"])
     frame = training_frame(book.selectExpr("*", "int(k % 3) AS fold"), encoding, "k", "y", "w", fold="fold")
