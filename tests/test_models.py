@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tarifflow.operators.boost import BoostParams, Member, _sums, boost, fit_encoding, grow, training_frame
+from tarifflow.operators.boost import BoostParams, Member, Split, _sums, boost, fit_encoding, grow, reached, training_frame
 from tarifflow.plans import boosting, exploration, linear_models, splitting
 from tarifflow.plans.portfolio import modelling
 from tarifflow.plans.workspace import materialized
@@ -78,6 +78,31 @@ def test_sums_by_node_and_value():
             assert np.allclose(sums, [np.tile(values[rows], 2)[at == c].sum() for c in code])
 
 
+def test_features_that_share_a_column_have_the_same_sums():
+    rng = np.random.default_rng(6)
+    codes = [rng.integers(0, n, 2000).astype(np.uint8) for n in (3, 5, 200)]
+    joint = {(1, 0): codes[1].astype(np.int64) * 3 + codes[0]}
+    g, h = rng.normal(size=2000), rng.random(2000) * (codes[1] != 2)
+    groups, bounds = [np.arange(0, 900), np.arange(1000, 2000)], np.array([0, 3, 8, 208])
+    for features in ([0, 1, 2], [1, 2]):
+        for shared, own in zip(_sums(codes, groups, features, bounds, g, h, joint), _sums(codes, groups, features, bounds, g, h)):
+            order = np.argsort(shared[0])
+            assert shared[0][order].tolist() == own[0].tolist()
+            assert all(np.allclose(a[order], b) for a, b in zip(shared[1:], own[1:]))
+
+
+def test_rows_reach_the_leaves_of_shallow_and_deep_trees():
+    """Six levels: a node at depth d asks for bit d of the only feature."""
+    bits = [tuple(v for v in range(64) if not v >> d & 1) for d in range(6)]
+    tree = {n: Split(0, None, bits[(n + 1).bit_length() - 1], 1.0) if n < 63 else 0.0 for n in range(127)}
+    code, use = np.arange(640) % 64, np.arange(640) < 500
+    found = reached(tree, [code], use)
+    assert sorted(np.concatenate(list(found.values())).tolist()) == list(range(500))
+    for node, rows in found.items():
+        path = int(format(node - 63, "06b")[::-1], 2)
+        assert (code[rows] == path).all() and (np.diff(rows) > 0).all()
+
+
 def test_models_grown_together_equal_single_ones(book):
     encoding = fit_encoding(book, ["area"], ["age"])
     frame = training_frame(book.selectExpr("*", "int(k % 3) AS fold"), encoding, "k", "y", "w", fold="fold")
