@@ -103,6 +103,12 @@ def test_rows_reach_the_leaves_of_shallow_and_deep_trees():
         assert (code[rows] == path).all() and (np.diff(rows) > 0).all()
 
 
+def test_missing_keys_and_a_missing_level_after_255_others(spark):
+    rows = [(i or None, f"{i % 256:03}" if i % 256 < 255 else None, 1.0, 500.0 if i % 256 == 255 else 1.0, 1.0) for i in range(1024)]
+    model = grown(spark.createDataFrame(rows, "k long, area string, age double, y double, w double"), 2)
+    assert model.trees[0][0].left == (255,)
+
+
 def test_models_grown_together_equal_single_ones(book):
     encoding = fit_encoding(book, ["area"], ["age"])
     frame = training_frame(book.selectExpr("*", "int(k % 3) AS fold"), encoding, "k", "y", "w", fold="fold")
