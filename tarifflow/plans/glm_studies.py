@@ -14,6 +14,7 @@ from tarifflow.operators.factor_pairs import factor_pair_sums
 from tarifflow.operators.linear import Target, fit_ols, fit_tweedie_glms, with_predictions
 from tarifflow.operators.oneway import factor_levels
 from tarifflow.operators.ordered import gini_index as gini_operator
+from tarifflow.operators.ordered import gini_indices
 from tarifflow.operators.tweedie import profile_powers
 from tarifflow.plans.exploration import factor_edges
 from tarifflow.plans.features import model_design
@@ -62,18 +63,18 @@ def compare_exposure_weighting(spark: SparkSession, data_dir: str) -> DataFrame:
         {"ols_none": ols_model(spark, data_dir).beta, "ols_exposure": ols.beta})
     table = modelling(spark, data_dir)
     names = [(m, w) for m in ("ols", "glm") for w in ("none", "exposure")]
-    long = attach_scalar(predicted, table.agg(flat_premium(table).alias("flat"))).select(
-        "IDpol", "Exposure", TARGET, "flat", F.explode(F.array(*(
+    priced = attach_scalar(predicted, table.agg(flat_premium(table).alias("flat"))).select(
+        "IDpol", "Exposure", TARGET, "flat", *(f"{m}_{w}" for m, w in names))
+    key = ["model", "weighting"]
+    with _cached(priced) as priced:
+        long = priced.select("IDpol", "Exposure", TARGET, "flat", F.explode(F.array(*(
             F.struct(F.lit(m).alias("model"), F.lit(w).alias("weighting"), F.col(f"{m}_{w}").alias("pred"))
             for m, w in names))).alias("s")).select("IDpol", "Exposure", TARGET, "flat", "s.*")
-    key = ["model", "weighting"]
-    with _cached(long) as long:
         sums = long.groupBy(*key).agg(F.sum(F.col(TARGET) * F.col("Exposure")).alias("actual_loss"),
                                       F.sum(F.col("pred") * F.col("Exposure")).alias("pred_loss"))
-        plain, weighted = (gini_operator(long, TARGET, "flat", "pred", "IDpol", key, weight=w).select(*key, F.col("gini").alias(name))
-                           for name, w in (("gini", None), ("gini_exposure", "Exposure")))
+        ginis = gini_indices(long, TARGET, "flat", "pred", "IDpol", {"gini": None, "gini_exposure": "Exposure"}, key)
         defined = lambda c: F.when(F.col("actual_loss") != 0, c)
-        found = sums.join(plain, key).join(weighted, key).select(
+        found = sums.join(ginis, key).select(
             *key, "actual_loss", "pred_loss", defined(F.col("pred_loss") / F.col("actual_loss")).alias("balance"),
             defined(F.col("gini")).alias("gini"), defined(F.col("gini_exposure")).alias("gini_exposure"))
         return spark.createDataFrame(found.collect(), found.schema)  # four rows
