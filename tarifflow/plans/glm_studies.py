@@ -95,10 +95,11 @@ def compare_caps_on_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     test = test_table(spark, data_dir).select("IDpol", "Exposure", TARGET, *RATING_FACTORS, *targets.values())
     predicted = with_predictions(test, design, {f"pred_{label}": fit.beta for label, fit in zip(targets, fits)})
     predicted = predicted.where(F.col(f"pred_{UNCAPPED}").isNotNull())
-    long = predicted.select("IDpol", "Exposure", TARGET, F.lit(1.0).alias("flat"), F.explode(F.array(*(
-        F.struct(F.lit(label).alias("cap_label"), F.col(f"y_{label}").alias("y"), F.col(f"pred_{label}").alias("pred"))
-        for label in targets))).alias("s")).select("IDpol", "Exposure", TARGET, "flat", "s.*")
-    with _cached(long) as long:
+    priced = predicted.select("IDpol", "Exposure", TARGET, *(f"{kind}_{label}" for label in targets for kind in ("y", "pred")))
+    with _cached(priced) as priced:
+        long = priced.select("IDpol", "Exposure", TARGET, F.lit(1.0).alias("flat"), F.explode(F.array(*(
+            F.struct(F.lit(label).alias("cap_label"), F.col(f"y_{label}").alias("y"), F.col(f"pred_{label}").alias("pred"))
+            for label in targets))).alias("s")).select("IDpol", "Exposure", TARGET, "flat", "s.*")
         sums = long.groupBy("cap_label").agg(
             F.count("*").alias("policies"), F.sum(F.col("y") * F.col("Exposure")).alias("actual_loss"),
             F.sum(F.col("pred") * F.col("Exposure")).alias("pred_loss"))
