@@ -1,14 +1,17 @@
 """One-way analysis: exposure, claims, loss and a metric per level of each rating factor.
 
-All factors are handled in one scan: each row is unpivoted into one
-``(factor, level)`` pair per factor inside the scan's pipeline, and a single
-aggregation (partial sums map-side, one small shuffle) produces every level
-of every factor. Numeric factors are cut into right-closed quantile bins
-first; a NULL value forms the level ``NA``, ranked last.
+Each factor has an aggregation of its own (partial sums map-side, one small
+shuffle) that reads only its column and the measures; all run in one job. One
+aggregation of unpivoted rows would be many times slower: it copies every row
+per factor, and its generated code is too long for the JVM to compile. Numeric
+factors are cut into right-closed quantile bins first; a NULL value forms the
+level ``NA``, ranked last.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,31 +28,16 @@ def normalize_metric(metric: str) -> str:
     return m
 
 
-def factor_levels(df: DataFrame, factors: list[str], edges: dict[str, list[float] | None]) -> Column:
-    """An array with one ``struct(factor, level, _na, _bin)`` per factor for each row.
+def factor_key(factor: str, edges: dict[str, list[float] | None]) -> tuple[Column, bool]:
+    """What tells the levels of a factor apart, and whether that is the number of a bin.
 
-    A factor in ``edges`` with at least two edges is binned and its level is
-    the bin number as text; one mapped to ``None`` keeps its value as text.
-    Other factors keep their stored value, compared exactly.
+    A factor in ``edges`` with at least two edges is binned. Other factors keep their stored value as text,
+    compared exactly.
     """
-    items = []
-    for f in factors:
-        value = F.col(f)
-        e = edges.get(f)
-        if e is not None and len(e) >= 2:
-            b = bin_number(value.cast("double"), e)
-            level = b.cast("string")
-            order = b
-        else:
-            level = value.cast("string")
-            order = F.lit(None).cast("int")
-        na = value.isNull()
-        items.append(F.struct(
-            F.lit(f).alias("factor"),
-            F.when(na, F.lit(NA_LEVEL)).otherwise(level).alias("level"),
-            na.cast("int").alias("_na"),
-            order.alias("_bin")))
-    return F.array(*items)
+    own = edges.get(factor)
+    if own is not None and len(own) >= 2:
+        return bin_number(F.col(factor).cast("double"), own), True
+    return F.col(factor).cast("string"), False
 
 
 def by_factor_level(df: DataFrame, factors: list[str], edges: dict[str, list[float] | None],
@@ -57,14 +45,18 @@ def by_factor_level(df: DataFrame, factors: list[str], edges: dict[str, list[flo
     """Group ``measures`` by (factor, level) with ``aggs``, adding ``rank`` from 0 per factor.
 
     Ranks run in bin order for binned factors and code-point order for text,
-    with ``NA`` last.
+    with ``NA`` last. ``df`` is read once per factor, so it should be a stored table.
     """
-    long = df.select(*[c.alias(n) for n, c in measures.items()],
-                     F.explode(factor_levels(df, factors, edges)).alias("_lvl"))
-    long = long.select(*measures.keys(), "_lvl.factor", "_lvl.level", "_lvl._na", "_lvl._bin")
-    grouped = long.groupBy("factor", "level", "_na", "_bin").agg(*aggs)
+    parts = []
+    for f in factors:
+        key, binned = factor_key(f, edges)
+        own = df.select(key.alias("_key"), *[c.alias(n) for n, c in measures.items()]).groupBy("_key").agg(*aggs)
+        parts.append(own.select(
+            F.lit(f).alias("factor"), F.coalesce(F.col("_key").cast("string"), F.lit(NA_LEVEL)).alias("level"),
+            F.col("_key").isNull().alias("_na"), (F.col("_key") if binned else F.lit(None).cast("int")).alias("_bin"),
+            *own.columns[1:]))
     order = Window.partitionBy("factor").orderBy("_na", "_bin", "level")
-    return grouped.withColumn("rank", (F.row_number().over(order) - 1).cast("int")).drop("_na", "_bin")
+    return reduce(DataFrame.union, parts).withColumn("rank", (F.row_number().over(order) - 1).cast("int")).drop("_na", "_bin")
 
 
 def row_metric(metric: str, loss: Column, exposure: Column, claims: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tarifflow.functions.caps import CAPS, LARGE_LOSS, UNCAPPED
 from tarifflow.operators.factor_pairs import factor_pair_sums
 from tarifflow.operators.linear import Target, fit_ols, fit_tweedie_glms, with_predictions
-from tarifflow.operators.oneway import factor_levels
+from tarifflow.operators.oneway import factor_key
 from tarifflow.operators.ordered import gini_index as gini_operator
 from tarifflow.operators.ordered import gini_indices
 from tarifflow.operators.tweedie import profile_powers
@@ -120,12 +120,11 @@ def glm_fit_by_factor_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     if single and (first := rows.select(*(F.col(f).cast("string") for f in single)).first()):
         levels |= {f: [first[f]] for f in single}
     named = rows.select(
-        F.map_from_entries(F.transform(factor_levels(rows, RATING_FACTORS, edges), lambda s: F.struct(s["factor"], s["level"]))).alias("at"),
+        *(factor_key(f, edges)[0].cast("string").alias(f) for f in RATING_FACTORS),
         F.lit(1.0).alias("policies"), F.col("Exposure").alias("exposure"), F.col(LARGE_LOSS.loss_column).alias("actual_loss"),
         (_glm_rate(spark, data_dir) * F.col("Exposure")).alias("pred_loss"))
     measures = ["policies", "exposure", "actual_loss", "pred_loss"]
-    sums = factor_pair_sums(named.select(*(F.col("at")[f].alias(f) for f in RATING_FACTORS), *measures),
-                            {f: levels[f] for f in RATING_FACTORS if f in levels}, measures)
+    sums = factor_pair_sums(named, {f: levels[f] for f in RATING_FACTORS if f in levels}, measures)
     return sums.withColumns({"policies": F.col("policies").cast("long"), "ratio": F.try_divide("actual_loss", "pred_loss")})
 
 
