@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from tarifflow.operators.linear import Design
 from tarifflow.operators.oneway import one_way
 from tarifflow.sources.tables import CATEGORICAL_FACTORS, NUMERIC_FACTORS, RATING_FACTORS
 
+LEVELS = tuple(f"R{i}" for i in range(60))
+
+
 @pytest.fixture
 def longest(spark, capsys):
     """The size of the longest method that Spark generates for a query."""
@@ -35,3 +41,17 @@ def test_one_way_tables(book, longest):
     assert longest(table) < 8000
     area = [(r["level"], r["rank"], r["exposure"]) for r in table.where("factor = 'Area'").orderBy("rank").collect()]
     assert area == [("B", 0, 50.0), ("NA", 1, 25.0), ("NA", 2, 25.0)]
+
+
+def test_predictions_of_many_levels(spark, tmp_path, longest):
+    design = Design(("a", "b", "c"), (LEVELS,) * 3, ("x",))
+    beta = np.arange(design.k) / 7
+    rows = pd.DataFrame({"a": [*LEVELS, None, "new"], "b": "R0", "c": "R59", "x": 2.5})
+    spark.createDataFrame(rows).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    predicted = rows.select("*", design.linear_predictor(beta).alias("p"))
+    assert longest(predicted) < 8000
+    coded = design.coded(predicted).toPandas()
+    known = coded["a"] >= 0
+    assert known.sum() == 60 and coded["p"].isna().equals(~known)
+    assert np.allclose(design.matrix(coded[known]) @ beta, coded["p"][known])
