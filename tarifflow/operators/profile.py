@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -44,28 +45,27 @@ def schema_profile(df: DataFrame, table_name: str) -> DataFrame:
 def numeric_summary_table(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, std, min, exact p25/p50/p75 and max of each column; NULLs skipped.
 
-    Moments and extremes come from one aggregation. The values around each quartile come from a few
-    counting passes over all columns together, so no column is sorted or gathered into one buffer.
+    Moments and extremes come from one job with an aggregation per column, since the JVM does not compile the
+    long code of one for all. The values around each quartile come from a few counting passes, so no column is
+    sorted or gathered into one buffer.
     """
     spark = df.sparkSession
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.col(c).cast("double")
-        v = F.when(~F.isnan(v), v)
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"),
-                 F.stddev_samp(v).alias(f"std{i}"), F.min(v).alias(f"min{i}"),
-                 F.max(v).alias(f"max{i}")]
-    moments = df.agg(*aggs).first()
-    places = {c: [p * (moments[f"n{i}"] - 1) for p in (0.25, 0.5, 0.75)] if moments[f"n{i}"] else []
-              for i, c in enumerate(columns)}
+    parts = []
+    for c in columns:
+        v = F.col("v")
+        own = df.select(F.col(c).cast("double").alias("v")).select(F.when(~F.isnan(v), v).alias("v"))
+        parts.append(own.agg(F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+                             F.min(v).alias("min"), F.max(v).alias("max")).select(F.lit(c).alias("column_name"), "*"))
+    moments = {r["column_name"]: r for r in reduce(DataFrame.union, parts).collect()}
+    places = {c: [p * (moments[c]["n"] - 1) for p in (0.25, 0.5, 0.75)] if moments[c]["n"] else [] for c in columns}
     values = order_statistics(df, {c: sorted({r for place in at for r in (math.floor(place), math.ceil(place))})
                                    for c, at in places.items()})
     rows = []
-    for i, c in enumerate(columns):
+    for c in columns:
+        own = moments[c]
         q = [values[c][math.floor(at)] + (at - math.floor(at)) * (values[c][math.ceil(at)] - values[c][math.floor(at)])
              for at in places[c]] or [None, None, None]
-        rows.append((c, int(moments[f"n{i}"]), moments[f"mean{i}"], moments[f"std{i}"],
-                     moments[f"min{i}"], q[0], q[1], q[2], moments[f"max{i}"]))
+        rows.append((c, own["n"], own["mean"], own["std"], own["min"], *q, own["max"]))
     return spark.createDataFrame(rows, "column_name string, count bigint, mean double, std double, "
                                        "min double, p25 double, p50 double, p75 double, max double")
 

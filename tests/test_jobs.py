@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarifflow.functions.exprs import text_to_number
+from tarifflow.operators import quantiles
 from tarifflow.operators.boost import BoostParams
 from tarifflow.operators.profile import numeric_summary_table
 from tarifflow.plans import boosting, exploration, features, linear_models, splitting, tariff
@@ -87,6 +88,12 @@ def test_numeric_summary(spark):
     assert list(got.loc["one"][["count", "p25", "p75"]]) == [1, 7, 7] and np.isnan(got.loc["one", "std"])
 
 
+def test_quartiles_are_settled_as_soon_as_their_digits_hold_one_value(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "PASSES", (16,))
+    got = numeric_summary_table(spark.range(9).selectExpr("id", "-1.7D same", "if(id = 8, 0.1D, 0D) loss"), ["id", "same", "loss"])
+    assert [(r.p25, r.p50, r.p75) for r in got.collect()] == [(2, 4, 6), (-1.7,) * 3, (0, 0, 0)]
+
+
 def test_table_profile_lists_columns_as_stored(spark, tmp_path):
     spark.createDataFrame([(1, None), (None, None)], "more long, IDpol long").write.parquet(f"{tmp_path}/policies.parquet")
     spark.createDataFrame([("x",)], "note string").write.parquet(f"{tmp_path}/claims.parquet")
