@@ -18,7 +18,7 @@ from tarifflow.operators.profile import (
 )
 from tarifflow.operators.quantiles import approx_quantile_edges, bins_table, quantile_edges
 from tarifflow.plans.portfolio import modelling, modelling_with_premium
-from tarifflow.plans.workspace import remembered
+from tarifflow.plans.workspace import materialized, remembered
 from tarifflow.runtime import small_side
 from tarifflow.sources.tables import (
     CATEGORICAL_FACTORS,
@@ -102,7 +102,8 @@ def loss_ratio_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped loss against in-force premium per level of each rating factor."""
     from tarifflow.operators.oneway import by_factor_level
 
-    rows = modelling_with_premium(spark, data_dir).where(F.col("annual_premium").isNotNull())
+    rows = materialized(spark, "premiums_and_losses", data_dir, lambda: modelling_with_premium(spark, data_dir).where(
+        F.col("annual_premium").isNotNull()).select(*RATING_FACTORS, "Exposure", "annual_premium", LARGE_LOSS.loss_column))
     measures = {"_e": F.col("Exposure"), "_p": F.col("annual_premium") * F.col("Exposure"),
                 "_l": F.col(LARGE_LOSS.loss_column)}
     aggs = [F.sum("_e").alias("exposure"), F.sum("_p").alias("premium"), F.sum("_l").alias("loss")]

@@ -94,6 +94,13 @@ def test_quartiles_are_settled_as_soon_as_their_digits_hold_one_value(spark, mon
     assert [(r.p25, r.p50, r.p75) for r in got.collect()] == [(2, 4, 6), (-1.7,) * 3, (0, 0, 0)]
 
 
+def test_loss_ratios_join_the_premiums_once(spark, sf0001, capsys):
+    table = exploration.loss_ratio_by_factor(spark, sf0001)
+    table.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert {r["factor"] for r in table.collect()} == set(RATING_FACTORS)
+
+
 def test_table_profile_lists_columns_as_stored(spark, tmp_path):
     spark.createDataFrame([(1, None), (None, None)], "more long, IDpol long").write.parquet(f"{tmp_path}/policies.parquet")
     spark.createDataFrame([("x",)], "note string").write.parquet(f"{tmp_path}/claims.parquet")
